@@ -42,7 +42,7 @@ def build_bronze(spark: SparkSession, raw: DataFrame, layers: Layers) -> DataFra
 def build_silver(spark: SparkSession, bronze: DataFrame, layers: Layers, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
     rows = silver_plan.silver_full(bronze, run_ts)
     storage.merge_upsert(spark, silver_plan.with_partition(rows), layers.silver, schemas.SILVER_KEY,
-                         silver_plan.PARTITION_COL)
+                         silver_plan.PARTITION_COL, delta_unique=True)
     return silver_plan.read_silver(spark, layers.silver)
 
 

@@ -19,9 +19,21 @@ def bronze_order() -> list:
 PARTITION_COL = "event_date"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input read as fewer tasks than the cluster has cores (e.g. one large file with
+    one row group) before CPU-heavy parsing; a large input is left as it is scanned."""
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(parallelism) if df.rdd.getNumPartitions() < parallelism else df
+
+
 def parse_raw(raw: DataFrame) -> DataFrame:
-    """Parse each payload once with a declared schema (JVM-side JSON reader)."""
-    return raw.withColumn("p", F.from_json("raw_payload", schemas.RAW_PAYLOAD))
+    """Parse each payload exactly once with a declared schema (JVM-side JSON reader).
+
+    The parsed struct comes out of a one-element generator: a filter on it cannot be pushed
+    below the generator, so the optimizer cannot copy the JSON parse into every predicate."""
+    raw = spread(raw)
+    parsed = F.inline(F.array(F.struct(F.from_json("raw_payload", schemas.RAW_PAYLOAD).alias("p"))))
+    return raw.select("*", parsed)
 
 
 def live_changes(parsed: DataFrame) -> DataFrame:
@@ -64,10 +76,10 @@ def with_partition(bronze: DataFrame) -> DataFrame:
 
 
 def write_bronze(spark: SparkSession, bronze: DataFrame, path: str) -> None:
-    """Upsert bronze rows by key (created on first run); the latest ingest wins, so a replayed
-    or older batch leaves the table unchanged."""
+    """Upsert deduplicated bronze rows by key (created on first run); the latest ingest wins, so
+    a replayed or older batch leaves the table unchanged."""
     storage.merge_upsert(spark, with_partition(bronze), path, schemas.BRONZE_KEY, PARTITION_COL,
-                         prefer=bronze_order())
+                         prefer=bronze_order(), delta_unique=True)
 
 
 def read_bronze(spark: SparkSession, path: str, extra: tuple[str, ...] = ()) -> DataFrame:

@@ -97,7 +97,7 @@ def upsert_silver(spark: SparkSession, new_base: DataFrame, path: str) -> None:
         rows = restate(old.unionByName(new_base))
     else:
         rows = restate(new_base)
-    storage.merge_upsert(spark, with_partition(rows), path, schemas.SILVER_KEY, PARTITION_COL)
+    storage.merge_upsert(spark, with_partition(rows), path, schemas.SILVER_KEY, PARTITION_COL, delta_unique=True)
 
 
 def load_silver(spark: SparkSession, bronze_path: str, path: str, run_ts) -> None:

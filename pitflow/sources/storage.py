@@ -50,7 +50,11 @@ def read_layer(spark: SparkSession, path: str, columns: Sequence[str] | None = N
 
 
 def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> None:
-    """Replace a table in full."""
+    """Replace a table in full.  A partitioned write is rebalanced on its partition columns first:
+    adaptive execution then packs small partitions together and splits large ones, so each
+    partition gets a few files of the advisory size instead of one file per task."""
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -88,18 +92,20 @@ def _partition_filter(col: str, values: list) -> Column:
 
 
 def merge_upsert(spark: SparkSession, delta: DataFrame, path: str, keys: Sequence[str], partition_col: str,
-                 prefer: Sequence[Column] | None = None) -> None:
+                 prefer: Sequence[Column] | None = None, delta_unique: bool = False) -> None:
     """Upsert ``delta`` into the table at ``path``; create it on first run; never delete rows.
 
     A delta row replaces the stored row with the same key (NULLs equal); with ``prefer`` the
     winner is instead the first of the two by that order (e.g. latest ingest), which makes
     replaying an old batch harmless.  Columns new in the delta are added; old rows read NULL.
     ``partition_col`` must be a function of the key, so matches live in the delta's partitions.
+    ``delta_unique`` tells that the delta already holds one row per key, which spares the first
+    run a deduplication shuffle.
     """
     delta = delta.withColumn("__src", F.lit(1))
     order = list(prefer or []) + [F.col("__src").desc()]
     if not has_data(spark, path):
-        fresh = keep_latest(delta, keys, order).drop("__src")
+        fresh = (delta if delta_unique else keep_latest(delta, keys, order)).drop("__src")
         overwrite_table(fresh, path, [partition_col])
         return
     # The set of touched partitions is bounded by the calendar (one value per day), not by data.
