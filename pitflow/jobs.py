@@ -71,20 +71,29 @@ def bronze_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned type-2 status history of every trip."""
-    return full_refresh_layers(spark, data_dir)[2]
+    """Cleaned type-2 status history of every trip, written as the silver table.  Bronze is
+    derived in the same plan (one job from raw rows to silver files)."""
+    layers = Layers(run_dir(spark, "silver"))
+    return build_silver(spark, bronze_frame(spark, data_dir), layers)
 
 
 def gold_truck_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily truck KPIs per operator, shift and material."""
-    layers, _, silver = full_refresh_layers(spark, data_dir)
-    return build_truck_mart(spark, silver, layers)
+    """Daily truck KPIs per operator, shift and material, written as the truck mart."""
+    layers = Layers(run_dir(spark, "truck-mart"))
+    return build_truck_mart(spark, silver_frame(spark, data_dir), layers)
 
 
 def gold_material_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily material flow per pit-to-dump route."""
-    layers, _, silver = full_refresh_layers(spark, data_dir)
-    return build_material_mart(spark, silver, layers)
+    """Daily material flow per pit-to-dump route, written as the material mart."""
+    layers = Layers(run_dir(spark, "material-mart"))
+    return build_material_mart(spark, silver_frame(spark, data_dir), layers)
+
+
+def checked_layers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Bronze written (so both checks read it once) and silver derived from the written bronze."""
+    layers = Layers(run_dir(spark, "checks"))
+    bronze = build_bronze(spark, read_raw(spark, data_dir), layers)
+    return bronze, silver_plan.silver_full(bronze, DEFAULT_RUN_TS)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -462,19 +471,19 @@ def late_change_report(spark, data_dir, lateness_minutes: int = 120):
 
 def quality_report(spark, data_dir):
     """The fifteen declared checks on bronze and silver, one row each."""
-    _, bronze, silver = full_refresh_layers(spark, data_dir)
+    bronze, silver = checked_layers(spark, data_dir)
     return quality_checks.layer_quality_report(bronze, silver)
 
 
 def not_null_violations(spark, data_dir):
     """Bronze and silver rows failing a not-null check."""
-    _, bronze, silver = full_refresh_layers(spark, data_dir)
+    bronze, silver = checked_layers(spark, data_dir)
     return quality_checks.layer_not_null_violations(bronze, silver)
 
 
 def accepted_values_violations(spark, data_dir):
     """Out-of-list status and material values in bronze and silver, with row counts."""
-    _, bronze, silver = full_refresh_layers(spark, data_dir)
+    bronze, silver = checked_layers(spark, data_dir)
     return quality_checks.layer_accepted_values_violations(bronze, silver)
 
 
