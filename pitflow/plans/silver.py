@@ -88,13 +88,26 @@ def read_silver(spark: SparkSession, path: str) -> DataFrame:
     return storage.read_layer(spark, path, schemas.SILVER_COLUMNS)
 
 
+def stored_rows_of(spark: SparkSession, path: str, trips: DataFrame) -> DataFrame:
+    """All stored silver rows of the given trips, however old.
+
+    First a two-column pass (trip id and partition date) finds the dates that hold those trips;
+    then only those partitions are read in full.  The date list is bounded by the calendar."""
+    stored = storage.read_layer(spark, path)
+    dates = [r[0] for r in stored.select("trip_id", PARTITION_COL).join(trips, "trip_id", "left_semi")
+             .select(PARTITION_COL).distinct().collect()]
+    if not dates:
+        return None
+    return stored.filter(F.col(PARTITION_COL).isin(dates)).join(trips, "trip_id", "left_semi")
+
+
 def upsert_silver(spark: SparkSession, new_base: DataFrame, path: str) -> None:
     """Restate every trip present in ``new_base`` and upsert the result on silver's key."""
+    old = None
     if storage.has_data(spark, path):
-        stored = storage.read_layer(spark, path)
-        touched = new_base.select("trip_id").distinct()
-        old = stored.join(touched, "trip_id", "left_semi").select(*schemas.SILVER_BASE_COLUMNS)
-        rows = restate(old.unionByName(new_base))
+        old = stored_rows_of(spark, path, new_base.select("trip_id").distinct())
+    if old is not None:
+        rows = restate(old.select(*schemas.SILVER_BASE_COLUMNS).unionByName(new_base))
     else:
         rows = restate(new_base)
     storage.merge_upsert(spark, with_partition(rows), path, schemas.SILVER_KEY, PARTITION_COL, delta_unique=True)

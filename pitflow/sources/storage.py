@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,14 +31,73 @@ def _delete_own(spark: SparkSession, path: str) -> None:
 
 
 def has_data(spark: SparkSession, path: str) -> bool:
-    """True when the folder holds a readable table with at least one row."""
-    if not path_exists(spark, path):
-        return False
-    try:
-        df = spark.read.option("mergeSchema", "true").parquet(path)
-    except Exception:
+    """True when the folder holds a table with at least one row: a partition folder (Spark
+    creates none for empty output) or a non-empty data file.  One listing, no Spark job."""
+    p, fs = _hadoop_path(spark, path)
+    if not fs.exists(p):
         return False
-    return bool(df.limit(1).count())
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if name.startswith(("_", ".")):
+            continue
+        if status.isDirectory() and "=" in name:
+            return True
+        if status.isFile() and status.getLen() > 0 and name.endswith(".parquet"):
+            return _file_has_rows(spark, status.getPath().toString())
+    return False
+
+
+def _file_has_rows(spark: SparkSession, file_path: str) -> bool:
+    return bool(spark.read.parquet(file_path).limit(1).count())
+
+
+def _staging_root(path: str) -> str:
+    return f"{path.rstrip('/')}.__staging"
+
+
+def _publish(spark: SparkSession, staged: str, path: str, partition_col: str) -> None:
+    """Replace the target's partitions that the staged copy holds (dynamic partition overwrite)."""
+    (read_layer(spark, staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_col).format("parquet").save(path))
+
+
+def finish_pending(spark: SparkSession, path: str) -> int:
+    """Complete merges whose merged copy was staged but whose publish was interrupted.
+
+    A staged copy carries Spark's ``_SUCCESS`` marker once fully written; after publishing, its run
+    folder is marked ``_PUBLISHED``.  Publishing twice is harmless (same partitions, same rows).
+    Called before reading a high-water mark, so a crash cannot leave the mark past unpublished rows."""
+    root, fs = _hadoop_path(spark, _staging_root(path))
+    if not fs.exists(root):
+        return 0
+    jvm = spark.sparkContext._jvm
+    done = 0
+    for status in fs.listStatus(root):
+        if not status.isDirectory():
+            continue
+        run = status.getPath()
+        merged = jvm.org.apache.hadoop.fs.Path(run, "merged")
+        published = jvm.org.apache.hadoop.fs.Path(run, "_PUBLISHED")
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(merged, "_SUCCESS")) and not fs.exists(published):
+            values = _partition_values(spark, merged.toString())
+            if values:
+                _publish(spark, merged.toString(), path, values[0][0])
+            fs.create(published, True).close()
+            done += 1
+    return done
+
+
+def _partition_values(spark: SparkSession, path: str) -> list[tuple[str, str | None]]:
+    """(column, value) of each top-level partition folder, read from the folder names."""
+    p, fs = _hadoop_path(spark, path)
+    out = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if status.isDirectory() and "=" in name and not name.startswith(("_", ".")):
+            col, value = name.split("=", 1)
+            value = unquote(value)
+            out.append((col, None if value == "__HIVE_DEFAULT_PARTITION__" else value))
+    return out
 
 
 def read_layer(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
@@ -62,13 +122,12 @@ def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] | None
 
 
 def high_water_mark(spark: SparkSession, path: str, col: str = "ingested_at"):
-    """Greatest value of ``col`` stored in a table, or None for a missing or empty table."""
-    if not path_exists(spark, path):
-        return None
-    try:
-        return read_layer(spark, path).agg(F.max(col)).first()[0]
-    except Exception:
+    """Greatest value of ``col`` stored in a table, or None for a missing or empty table.
+    Interrupted merges are finished first, so the mark never runs ahead of published rows."""
+    finish_pending(spark, path)
+    if not has_data(spark, path):
         return None
+    return read_layer(spark, path).agg(F.max(col)).first()[0]
 
 
 def past_mark(df: DataFrame, mark, col: str = "ingested_at") -> DataFrame:
@@ -99,24 +158,29 @@ def merge_upsert(spark: SparkSession, delta: DataFrame, path: str, keys: Sequenc
     winner is instead the first of the two by that order (e.g. latest ingest), which makes
     replaying an old batch harmless.  Columns new in the delta are added; old rows read NULL.
     ``partition_col`` must be a function of the key, so matches live in the delta's partitions.
-    ``delta_unique`` tells that the delta already holds one row per key, which spares the first
-    run a deduplication shuffle.
+    ``delta_unique`` tells that the delta already holds one row per key.
+
+    Steps: the delta is written once to a run folder (it is computed once, and its partition
+    folders name the touched partitions without another job); the touched stored partitions and
+    the delta are merged into a second staged copy; that copy is published with a dynamic
+    partition overwrite and the run folder removed.
     """
+    finish_pending(spark, path)
     delta = delta.withColumn("__src", F.lit(1))
     order = list(prefer or []) + [F.col("__src").desc()]
+    if not delta_unique:
+        delta = keep_latest(delta, keys, order)
     if not has_data(spark, path):
-        fresh = (delta if delta_unique else keep_latest(delta, keys, order)).drop("__src")
-        overwrite_table(fresh, path, [partition_col])
+        overwrite_table(delta.drop("__src"), path, [partition_col])
         return
-    # The set of touched partitions is bounded by the calendar (one value per day), not by data.
-    touched = [r[0] for r in delta.select(partition_col).distinct().collect()]
-    if not touched:
-        return
-    stored = read_layer(spark, path).filter(_partition_filter(partition_col, touched)).withColumn("__src", F.lit(0))
-    pool = stored.unionByName(delta, allowMissingColumns=True)
-    merged = keep_latest(pool, keys, order).drop("__src")
-    staging = f"{path.rstrip('/')}.__staging/{uuid.uuid4().hex}"
-    overwrite_table(merged, staging, [partition_col])
-    (read_layer(spark, staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).format("parquet").save(path))
-    _delete_own(spark, staging)
+    run = f"{_staging_root(path)}/{uuid.uuid4().hex}"
+    overwrite_table(delta, f"{run}/delta", [partition_col])
+    touched = [v for _, v in _partition_values(spark, f"{run}/delta")]
+    if touched:
+        stored = read_layer(spark, path).filter(_partition_filter(partition_col, touched)) \
+            .withColumn("__src", F.lit(0))
+        pool = stored.unionByName(read_layer(spark, f"{run}/delta"), allowMissingColumns=True)
+        merged = keep_latest(pool, keys, order).drop("__src")
+        overwrite_table(merged, f"{run}/merged", [partition_col])
+        _publish(spark, f"{run}/merged", path, partition_col)
+    _delete_own(spark, run)

@@ -143,3 +143,22 @@ def test_new_column_is_added_with_nulls_on_old_rows(spark, scratch):
     bronze_plan.load_bronze(spark, raw2, path, extra_fields=("payload_tonnes",))
     got = {r.trip_id: r.payload_tonnes for r in bronze_plan.read_bronze(spark, path, ("payload_tonnes",)).collect()}
     assert got == {16: None, 17: 210.5}
+
+
+def test_interrupted_publish_is_finished_before_the_next_mark(spark, scratch, monkeypatch):
+    path = f"{scratch}/bronze"
+    bronze_plan.load_bronze(spark, _raw(spark, [payload(18, "LOADING", D + "13:00:00")],
+                                        ingested="2025-03-02 14:00:00"), path)
+    late = _raw(spark, [payload(19, "LOADING", D + "13:00:00")], ingested="2025-03-02 15:00:00")
+
+    def fail(*_args, **_kwargs):
+        raise RuntimeError("simulated crash while publishing")
+
+    monkeypatch.setattr(storage, "_publish", fail)
+    try:
+        bronze_plan.load_bronze(spark, late, path)
+    except RuntimeError:
+        pass
+    monkeypatch.undo()
+    assert str(storage.high_water_mark(spark, path)) == "2025-03-02 15:00:00"
+    assert sorted(r.trip_id for r in bronze_plan.read_bronze(spark, path).collect()) == [18, 19]
