@@ -397,6 +397,16 @@ def corrected_dump_times(spark, data_dir):
     return history_reports.corrected_dump_times(silver_frame(spark, data_dir))
 
 
+def trip_attribute_changes(spark, data_dir):
+    """Trips whose truck, operator, pit, dump site or material changed between status changes."""
+    return history_reports.trip_attribute_changes(silver_frame(spark, data_dir))
+
+
+def cross_shift_trips(spark, data_dir):
+    """Finished trips dumped in another shift or on another date than loaded."""
+    return history_reports.cross_shift_trips(silver_frame(spark, data_dir))
+
+
 def hourly_fleet_status_counts(spark, data_dir, first_hour: str = "2025-03-01 00:00:00",
                                last_hour: str = "2025-03-28 23:00:00"):
     """Trips in each status at every hour of the period."""

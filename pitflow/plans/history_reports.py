@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitflow.functions import boundary_diff, epoch, round_ratio, unit_index
+from pitflow.functions import boundary_diff, epoch, round_ratio, shift_of, unit_index
 from pitflow.plans.gold import completed_trips
 
 
@@ -146,3 +146,31 @@ def hourly_fleet_status_counts(silver: DataFrame, first_hour: str, last_hour: st
                             F.explode(F.sequence(F.col("h"), F.col("next_h") - 1)).alias("hi"))
     return hours.select(F.timestamp_add("HOUR", F.col("hi"), epoch()).alias("hour_start"), "current_status",
                         F.col("trips").cast("long").alias("trips"))
+
+
+TRIP_ATTRIBUTES = ("truck_id", "operator_id", "pit_location", "dump_location", "material_type")
+
+
+def trip_attribute_changes(silver: DataFrame) -> DataFrame:
+    """Trips whose status changes disagree on a trip attribute after cleaning (a truck, operator,
+    pit, dump site or material that changed mid-trip): one row per trip and attribute with the
+    number of distinct non-NULL values and the smallest and largest of them.  The attributes are
+    unpivoted first, so one single-distinct aggregate serves all five."""
+    long = silver.select("trip_id", *TRIP_ATTRIBUTES).unpivot(
+        "trip_id", list(TRIP_ATTRIBUTES), "attribute", "value")
+    agg = long.filter(F.col("value").isNotNull()).groupBy("trip_id", "attribute").agg(
+        F.count_distinct("value").alias("distinct_values"), F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"))
+    return agg.filter(F.col("distinct_values") > 1)
+
+
+def cross_shift_trips(silver: DataFrame) -> DataFrame:
+    """Finished trips dumped in another shift or on another date than they were loaded, for
+    shift hand-over accounting (the marts count such a trip in its load shift only)."""
+    facts = finished_trip_facts(silver).filter(F.col("load_timestamp").isNotNull()
+                                               & F.col("dump_timestamp").isNotNull())
+    dump_shift = shift_of("dump_timestamp")
+    dump_date = F.to_date("dump_timestamp")
+    return facts.filter((dump_shift != F.col("shift")) | (dump_date != F.col("trip_date"))).select(
+        "trip_id", "truck_id", "trip_date", F.col("shift").alias("load_shift"), dump_date.alias("dump_date"),
+        dump_shift.alias("dump_shift"), "cycle_time_minutes")

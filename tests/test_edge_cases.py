@@ -9,6 +9,7 @@ from pitflow.operators import quality
 from pitflow.plans import bronze as bronze_plan
 from pitflow.plans import gold
 from pitflow.plans import silver as silver_plan
+from pitflow.plans.history_reports import trip_attribute_changes
 from pitflow.plans.quality_checks import layer_quality_report
 from pitflow.sources import storage
 
@@ -162,3 +163,13 @@ def test_interrupted_publish_is_finished_before_the_next_mark(spark, scratch, mo
     monkeypatch.undo()
     assert str(storage.high_water_mark(spark, path)) == "2025-03-02 15:00:00"
     assert sorted(r.trip_id for r in bronze_plan.read_bronze(spark, path).collect()) == [18, 19]
+
+
+def test_attribute_change_mid_trip_is_reported(spark):
+    rows = (lifecycle(20, D + "14:00:00", D + "14:30:00", last="HAULING")
+            + [payload(20, "DUMPING", D + "14:00:00", D + "14:30:00", site="LOC-STOCKPILE-B"),
+               payload(20, "IDLE", D + "14:00:00", D + "14:30:00", site="loc-stockpile-b ")])
+    silver = silver_plan.silver_full(bronze_plan.bronze_changes(_raw(spark, rows)), "2025-03-03 06:00:00")
+    got = [(r.trip_id, r.attribute, r.distinct_values, r.min_value, r.max_value)
+           for r in trip_attribute_changes(silver).collect()]
+    assert got == [(20, "dump_location", 2, "LOC-CRUSHER-01", "LOC-STOCKPILE-B")]
