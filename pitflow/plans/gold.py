@@ -42,6 +42,12 @@ def _stddev_samp(n, s, ss) -> F.Column:
 
 def truck_performance(silver: DataFrame) -> DataFrame:
     """Daily truck KPIs per operator, shift and material, with daily rank and 7-row rolling mean."""
+    return truck_windows(truck_metrics(silver))
+
+
+def truck_metrics(silver: DataFrame) -> DataFrame:
+    """The truck mart's per-group metrics (everything but rank and rolling mean), plus the mean
+    in whole hundredths (``avg_h``).  Each row depends only on silver rows of its own trip date."""
     base = completed_trips(silver)
     per_trip = base.groupBy(*TRUCK_KEYS, "trip_id").agg(
         _flag(F.col("dump_type") == "CRUSHER").alias("crusher"),
@@ -78,6 +84,11 @@ def truck_performance(silver: DataFrame) -> DataFrame:
         F.col("total_anomalus_cycle_time").cast("long").alias("total_anomalus_cycle_time"),
         avg_h.alias("avg_h"),
     )
+    return metrics
+
+
+def truck_windows(metrics: DataFrame) -> DataFrame:
+    """Daily rank (within the date) and the truck's seven-row rolling mean over its mart rows."""
     day = Window.partitionBy("trip_date").orderBy(F.col("total_trips").desc())
     rolling = (Window.partitionBy("truck_id")
                .orderBy(*[F.col(k).asc_nulls_last() for k in ("trip_date", "operator_id", "shift", "material_type")])
@@ -90,6 +101,12 @@ def truck_performance(silver: DataFrame) -> DataFrame:
 
 def material_performance(silver: DataFrame) -> DataFrame:
     """Daily material flow per pit-to-dump route with shift split and share of the day's trips."""
+    return material_share(material_metrics(silver))
+
+
+def material_metrics(silver: DataFrame) -> DataFrame:
+    """The material mart's per-route metrics before the share of the day (depends only on silver
+    rows of the route's own trip date)."""
     base = completed_trips(silver)
     per_trip = base.groupBy(*MATERIAL_KEYS, "trip_id").agg(
         _flag(F.col("shift") == "DAY").alias("day"),
@@ -111,6 +128,11 @@ def material_performance(silver: DataFrame) -> DataFrame:
                 .agg(*[F.max(c).alias(c) for c in ("total_trips", "day_shift_trips", "night_shift_trips", "n",
                                                    "unique_trucks", "unique_operators")],
                      F.sum("s").alias("s")))
+    return combined
+
+
+def material_share(combined: DataFrame) -> DataFrame:
+    """Final material mart columns, with each route's share of its date's trips."""
     day = Window.partitionBy("trip_date")
     out = combined.select(
         *MATERIAL_KEYS, "total_trips",
@@ -122,3 +144,9 @@ def material_performance(silver: DataFrame) -> DataFrame:
         round_ratio(F.col("total_trips") * 100, F.sum("total_trips").over(day)).alias("pct_of_daily_trips"),
     )
     return out.select(*schemas.MATERIAL_MART.fieldNames())
+
+
+def truck_metrics_of_mart(mart: DataFrame) -> DataFrame:
+    """Back from a stored truck mart to its metrics: the hundredths mean is exact in the double."""
+    return mart.drop("daily_truck_rank", "rolling_7d_truck_avg_minutes").withColumn(
+        "avg_h", F.round(F.col("avg_cycle_time_minutes") * 100).cast("long"))

@@ -23,7 +23,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def _delete_own(spark: SparkSession, path: str) -> None:
+def delete_own(spark: SparkSession, path: str) -> None:
     """Remove a staging folder this module created in the same run."""
     p, fs = _hadoop_path(spark, path)
     if fs.exists(p):
@@ -183,4 +183,4 @@ def merge_upsert(spark: SparkSession, delta: DataFrame, path: str, keys: Sequenc
         merged = keep_latest(pool, keys, order).drop("__src")
         overwrite_table(merged, f"{run}/merged", [partition_col])
         _publish(spark, f"{run}/merged", path, partition_col)
-    _delete_own(spark, run)
+    delete_own(spark, run)
