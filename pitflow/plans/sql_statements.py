@@ -675,7 +675,7 @@ _LOADED_AT = "TIMESTAMP '2025-03-29 01:00:00'"
 TOPIC_TO_MARTS_SQL = f"WITH bronze AS ({topic_bronze_sql(_LOADED_AT)}),\nsilver AS ({SILVER_SQL})\n{TRUCK_MART_SQL}"
 
 # Query name -> DuckDB SQL stating its result (queries with open or approximate results have none).
-ORACLE_SQL = {
+QUERY_SQL = {
     "bronze_full_refresh": with_layers("SELECT * FROM bronze", "bronze"),
     "silver_full_refresh": with_layers("SELECT * FROM silver", "silver"),
     "gold_truck_performance": with_layers(TRUCK_MART_SQL, "silver"),

@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from pitflow import jobs
-from pitflow.plans.reference_sql import ORACLE_SQL
+from pitflow.plans.sql_statements import QUERY_SQL
 
 from conftest import assert_same_rows, duck_for
 
@@ -14,10 +14,10 @@ DATASETS = ("sf0.001", "odd")
 
 
 @pytest.mark.parametrize("dataset", DATASETS)
-@pytest.mark.parametrize("name", sorted(ORACLE_SQL))
+@pytest.mark.parametrize("name", sorted(QUERY_SQL))
 def test_query_matches_sql(spark, data_root, dataset, name):
     data_dir = f"{data_root}/{dataset}"
     df = getattr(jobs, name)(spark, data_dir)
-    rel = duck_for(data_dir).sql(ORACLE_SQL[name])
+    rel = duck_for(data_dir).sql(QUERY_SQL[name])
     assert [c.lower() for c in df.columns] == [c.lower() for c in rel.columns]
     assert_same_rows(df.collect(), rel.fetchall(), name)
