@@ -109,11 +109,13 @@ def read_layer(spark: SparkSession, path: str, columns: Sequence[str] | None = N
     return df
 
 
-def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> None:
+def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = None,
+                    rebalance: bool = True) -> None:
     """Replace a table in full.  A partitioned write is rebalanced on its partition columns first:
     adaptive execution then packs small partitions together and splits large ones, so each
-    partition gets a few files of the advisory size instead of one file per task."""
-    if partition_by:
+    partition gets a few files of the advisory size instead of one file per task.  Temporary
+    copies that are read once skip that shuffle (``rebalance=False``)."""
+    if partition_by and rebalance:
         df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").format("parquet")
     if partition_by:
@@ -174,7 +176,7 @@ def merge_upsert(spark: SparkSession, delta: DataFrame, path: str, keys: Sequenc
         overwrite_table(delta.drop("__src"), path, [partition_col])
         return
     run = f"{_staging_root(path)}/{uuid.uuid4().hex}"
-    overwrite_table(delta, f"{run}/delta", [partition_col])
+    overwrite_table(delta, f"{run}/delta", [partition_col], rebalance=False)
     touched = [v for _, v in _partition_values(spark, f"{run}/delta")]
     if touched:
         stored = read_layer(spark, path).filter(_partition_filter(partition_col, touched)) \
