@@ -190,8 +190,8 @@ def stream_bronze_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw stream through bronze and silver, replacing both marts after every batch;
-    returns the truck mart."""
+    """The raw stream through bronze and silver, bringing both marts up to date after every
+    batch; returns the truck mart."""
     layers, ck = _stream_paths(spark, "stream-gold")
     warehouse_stream.stream_bronze_silver(spark, table_path(data_dir, RAW_TABLE), layers.bronze, layers.silver,
                                           f"{ck}/raw", marts=(layers.truck_mart, layers.material_mart))
