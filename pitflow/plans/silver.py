@@ -88,29 +88,37 @@ def read_silver(spark: SparkSession, path: str) -> DataFrame:
     return storage.read_layer(spark, path, schemas.SILVER_COLUMNS)
 
 
-def stored_rows_of(spark: SparkSession, path: str, trips: DataFrame) -> DataFrame:
-    """All stored silver rows of the given trips, however old.
+def stored_rows_of(spark: SparkSession, path: str, trips: DataFrame) -> tuple[DataFrame | None, list]:
+    """All stored silver rows of the given trips, however old, and the trip dates they carry.
 
-    First a two-column pass (trip id and partition date) finds the dates that hold those trips;
-    then only those partitions are read in full.  The date list is bounded by the calendar."""
+    First a three-column pass (trip id, partition date, trip date) finds the partitions that hold
+    those trips; then only those partitions are read in full.  Both date lists are bounded by the
+    calendar."""
     stored = storage.read_layer(spark, path)
-    dates = [r[0] for r in stored.select("trip_id", PARTITION_COL).join(trips, "trip_id", "left_semi")
-             .select(PARTITION_COL).distinct().collect()]
-    if not dates:
-        return None
-    return stored.filter(F.col(PARTITION_COL).isin(dates)).join(trips, "trip_id", "left_semi")
+    pairs = (stored.select("trip_id", PARTITION_COL, "trip_date").join(trips, "trip_id", "left_semi")
+             .select(PARTITION_COL, "trip_date").distinct().collect())
+    if not pairs:
+        return None, []
+    dates = sorted({r[0] for r in pairs})
+    rows = stored.filter(F.col(PARTITION_COL).isin(dates)).join(trips, "trip_id", "left_semi")
+    return rows, list({r[1] for r in pairs})
 
 
-def upsert_silver(spark: SparkSession, new_base: DataFrame, path: str) -> None:
-    """Restate every trip present in ``new_base`` and upsert the result on silver's key."""
-    old = None
+def upsert_silver(spark: SparkSession, new_base: DataFrame, path: str) -> list:
+    """Restate every trip present in ``new_base`` and upsert the result on silver's key.
+
+    Returns the trip dates whose rows may have changed: those of the trips' stored rows and of
+    the new rows (restated rows are a subset of both), for refreshing date-partitioned marts."""
+    old, old_dates = None, []
     if storage.has_data(spark, path):
-        old = stored_rows_of(spark, path, new_base.select("trip_id").distinct())
+        old, old_dates = stored_rows_of(spark, path, new_base.select("trip_id").distinct())
     if old is not None:
         rows = restate(old.select(*schemas.SILVER_BASE_COLUMNS).unionByName(new_base))
     else:
         rows = restate(new_base)
     storage.merge_upsert(spark, with_partition(rows), path, schemas.SILVER_KEY, PARTITION_COL, delta_unique=True)
+    new_dates = [r[0] for r in new_base.select(F.to_date("load_timestamp")).distinct().collect()]
+    return sorted(set(old_dates) | set(new_dates), key=lambda d: (d is None, d))
 
 
 def load_silver(spark: SparkSession, bronze_path: str, path: str, run_ts) -> None:
