@@ -15,16 +15,19 @@ def _latest_per(df: DataFrame, keys, order) -> DataFrame:
     return df.withColumn("__rn", F.row_number().over(w)).filter("__rn = 1").drop("__rn")
 
 
+FACT_COLUMNS = ("trip_date", "truck_id", "operator_id", "shift", "pit_location", "dump_location", "dump_type",
+                "material_type", "load_timestamp", "dump_timestamp", "cycle_time_minutes", "is_anomalus_cycle_time")
+
+
 def finished_trip_facts(silver: DataFrame) -> DataFrame:
-    """One row per finished trip: its latest IDLE row, with the number of IDLE rows it has."""
+    """One row per finished trip: its latest IDLE row, with the number of IDLE rows it has.
+    An aggregate (latest row by valid_from, and a count) combines map-side, so a trip with many
+    re-sent IDLE rows is never gathered into one window."""
     idle = completed_trips(silver)
-    w = Window.partitionBy("trip_id")
-    latest = (idle.withColumn("idle_rows", F.count(F.lit(1)).over(w))
-              .withColumn("__rn", F.row_number().over(w.orderBy(F.col("valid_from").desc())))
-              .filter("__rn = 1"))
-    return latest.select("trip_id", "trip_date", "truck_id", "operator_id", "shift", "pit_location",
-                         "dump_location", "dump_type", "material_type", "load_timestamp", "dump_timestamp",
-                         "cycle_time_minutes", "is_anomalus_cycle_time", "idle_rows")
+    latest = idle.groupBy("trip_id").agg(
+        F.max_by(F.struct(*FACT_COLUMNS), F.col("valid_from")).alias("f"),
+        F.count(F.lit(1)).alias("idle_rows"))
+    return latest.select("trip_id", *[F.col(f"f.{c}").alias(c) for c in FACT_COLUMNS], "idle_rows")
 
 
 def trip_status_as_of(silver: DataFrame, at: str) -> DataFrame:

@@ -13,7 +13,12 @@ from pitflow.plans.bronze import bronze_order, live_changes, parse_raw, typed_ch
 
 def classify_raw_rows(raw: DataFrame) -> DataFrame:
     """Every raw row with the reason bronze drops it, or 'kept'.  Reasons, first match wins:
-    tombstone, no_trip_id, deleted, no_deleted_flag, superseded (another copy wins its key)."""
+    tombstone, no_trip_id, deleted, no_deleted_flag, superseded (another copy wins its key).
+
+    Copies of one change may be a large share of all rows, so no step gathers a key's rows in
+    order: identical copies are counted by a hash aggregate, each key's winner comes from a
+    max aggregate (both combine map-side), and the two meet in a join that adaptive execution
+    splits when one key is hot.  Each counted group is then expanded back to its rows."""
     parsed = parse_raw(raw)
     v = F.col("p.value")
     reason = (F.when(v.isNull(), "tombstone")
@@ -24,10 +29,17 @@ def classify_raw_rows(raw: DataFrame) -> DataFrame:
     dropped = parsed.filter(reason.isNotNull()).select(
         "file_name", "row_number", "ingested_at", trip.alias("trip_id"), reason.alias("reason"))
     typed = typed_changes(live_changes(parsed))
-    w = Window.partitionBy(*schemas.BRONZE_KEY).orderBy(*bronze_order())
-    ranked = typed.withColumn("__rn", F.row_number().over(w)).select(
+    rank = F.struct("ingested_at", "source_file", "source_row_number")
+    copies = typed.groupBy(*schemas.BRONZE_KEY, "ingested_at", "source_file", "source_row_number").agg(
+        F.count(F.lit(1)).alias("copies"))
+    winners = typed.groupBy(*[F.col(k).alias(f"w_{k}") for k in schemas.BRONZE_KEY]).agg(
+        F.max(rank).alias("winner"))
+    on = [copies[k].eqNullSafe(winners[f"w_{k}"]) for k in schemas.BRONZE_KEY]
+    joined = copies.join(winners, on, "inner").withColumn("is_winner", rank == F.col("winner"))
+    rows = joined.select("*", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+    ranked = rows.select(
         F.col("source_file").alias("file_name"), F.col("source_row_number").alias("row_number"), "ingested_at",
-        "trip_id", F.when(F.col("__rn") == 1, "kept").otherwise("superseded").alias("reason"))
+        "trip_id", F.when(F.col("is_winner") & (F.col("copy") == 1), "kept").otherwise("superseded").alias("reason"))
     return dropped.unionByName(ranked)
 
 
