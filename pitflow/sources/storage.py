@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from datetime import datetime
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -82,6 +83,7 @@ def finish_pending(spark: SparkSession, path: str) -> int:
             values = _partition_values(spark, merged.toString())
             if values:
                 _publish(spark, merged.toString(), path, values[0][0])
+                _advance_marks(spark, path, jvm.org.apache.hadoop.fs.Path(run, "delta").toString())
             fs.create(published, True).close()
             done += 1
     return done
@@ -123,13 +125,70 @@ def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] | None
     writer.save(path)
 
 
+def _mark_file(path: str, col: str) -> str:
+    # Inside the table folder, under a name Spark's readers skip; a full overwrite of the table
+    # removes it with the data, so a stale mark can never outlive the rows it describes.
+    return f"{path.rstrip('/')}/_marks/{col}"
+
+
+def _read_mark(spark: SparkSession, path: str, col: str):
+    p, fs = _hadoop_path(spark, _mark_file(path, col))
+    if not fs.exists(p):
+        return None
+    stream = fs.open(p)
+    try:
+        text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").strip()
+    finally:
+        stream.close()
+    return datetime.fromisoformat(text) if text else None
+
+
+def _write_mark(spark: SparkSession, path: str, col: str, value) -> None:
+    p, fs = _hadoop_path(spark, _mark_file(path, col))
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(value.isoformat(sep=" ").encode("utf-8")))
+    finally:
+        out.close()
+
+
+def _advance_mark(spark: SparkSession, path: str, col: str, candidate) -> None:
+    """Raise the recorded mark to ``candidate`` (after the rows holding it are published)."""
+    if candidate is None:
+        return
+    current = _read_mark(spark, path, col)
+    if current is None or candidate > current:
+        _write_mark(spark, path, col, candidate)
+
+
+def _advance_marks(spark: SparkSession, path: str, delta_path: str) -> None:
+    """After a publish, raise every recorded mark of the table to the published delta's maximum."""
+    marks, fs = _hadoop_path(spark, f"{path.rstrip('/')}/_marks")
+    if not fs.exists(marks):
+        return
+    cols = [st.getPath().getName() for st in fs.listStatus(marks) if st.isFile()]
+    delta = read_layer(spark, delta_path)
+    present = [c for c in cols if c in delta.columns]
+    if present:
+        row = delta.agg(*[F.max(c).alias(c) for c in present]).first()
+        for c in present:
+            _advance_mark(spark, path, c, row[c])
+
+
 def high_water_mark(spark: SparkSession, path: str, col: str = "ingested_at"):
     """Greatest value of ``col`` stored in a table, or None for a missing or empty table.
-    Interrupted merges are finished first, so the mark never runs ahead of published rows."""
+
+    Interrupted merges are finished first, so the mark never runs ahead of published rows.  A
+    table maintained by ``merge_upsert(mark_col=col)`` records its mark after each publish, so
+    this costs one small file read; otherwise the column is scanned (and the result recorded)."""
     finish_pending(spark, path)
     if not has_data(spark, path):
         return None
-    return read_layer(spark, path).agg(F.max(col)).first()[0]
+    mark = _read_mark(spark, path, col)
+    if mark is None:
+        mark = read_layer(spark, path).agg(F.max(col)).first()[0]
+        _advance_mark(spark, path, col, mark)
+    return mark
 
 
 def past_mark(df: DataFrame, mark, col: str = "ingested_at") -> DataFrame:
@@ -185,4 +244,5 @@ def merge_upsert(spark: SparkSession, delta: DataFrame, path: str, keys: Sequenc
         merged = keep_latest(pool, keys, order).drop("__src")
         overwrite_table(merged, f"{run}/merged", [partition_col])
         _publish(spark, f"{run}/merged", path, partition_col)
+        _advance_marks(spark, path, f"{run}/delta")
     delete_own(spark, run)

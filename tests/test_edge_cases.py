@@ -173,3 +173,14 @@ def test_attribute_change_mid_trip_is_reported(spark):
     got = [(r.trip_id, r.attribute, r.distinct_values, r.min_value, r.max_value)
            for r in trip_attribute_changes(silver).collect()]
     assert got == [(20, "dump_location", 2, "LOC-CRUSHER-01", "LOC-STOCKPILE-B")]
+
+
+def test_recorded_mark_follows_every_merge(spark, scratch):
+    path = f"{scratch}/bronze"
+    for hour, trip in ((1, 21), (2, 22), (3, 23)):
+        raw = _raw(spark, [payload(trip, "LOADING", D + "00:30:00")], ingested=f"2025-03-03 0{hour}:00:00")
+        bronze_plan.load_bronze(spark, raw, path)
+        mark = storage.high_water_mark(spark, path)
+        scanned = storage.read_layer(spark, path).agg(F.max("ingested_at")).first()[0]
+        assert mark == scanned
+    assert str(storage.high_water_mark(spark, path)) == "2025-03-03 03:00:00"
