@@ -8,6 +8,7 @@ lateness limit, so the state lives in the silver table rather than in a streamin
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -109,15 +110,21 @@ def upsert_silver(spark: SparkSession, new_base: DataFrame, path: str) -> list:
 
     Returns the trip dates whose rows may have changed: those of the trips' stored rows and of
     the new rows (restated rows are a subset of both), for refreshing date-partitioned marts."""
-    old, old_dates = None, []
-    if storage.has_data(spark, path):
-        old, old_dates = stored_rows_of(spark, path, new_base.select("trip_id").distinct())
-    if old is not None:
-        rows = restate(old.select(*schemas.SILVER_BASE_COLUMNS).unionByName(new_base))
-    else:
-        rows = restate(new_base)
-    storage.merge_upsert(spark, with_partition(rows), path, schemas.SILVER_KEY, PARTITION_COL, delta_unique=True)
-    new_dates = [r[0] for r in new_base.select(F.to_date("load_timestamp")).distinct().collect()]
+    # The new rows feed three steps (touched trips, the pool, their dates): keep them for the run.
+    new_base = new_base.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        old, old_dates = None, []
+        if storage.has_data(spark, path):
+            old, old_dates = stored_rows_of(spark, path, new_base.select("trip_id").distinct())
+        if old is not None:
+            rows = restate(old.select(*schemas.SILVER_BASE_COLUMNS).unionByName(new_base))
+        else:
+            rows = restate(new_base)
+        storage.merge_upsert(spark, with_partition(rows), path, schemas.SILVER_KEY, PARTITION_COL,
+                             delta_unique=True)
+        new_dates = [r[0] for r in new_base.select(F.to_date("load_timestamp")).distinct().collect()]
+    finally:
+        new_base.unpersist()
     return sorted(set(old_dates) | set(new_dates), key=lambda d: (d is None, d))
 
 
