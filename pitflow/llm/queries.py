@@ -5,10 +5,12 @@ Long or private columns are returned as digests, so results stay small enough to
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitflow.llm import quality_rules
+from pitflow.llm import quality_rules, word_bpe
 from pitflow.sources.tables import table_path
 
 
@@ -24,3 +26,13 @@ def quality_rule_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "quality.n_words", "quality.word_chars", "quality.n_symbols", "quality.n_dup_lines",
         "quality.n_repeat_words", quality_rules.fails(quality_rules.BASE, q.failed_rules).alias("base_failed"),
         (~quality_rules.fails(quality_rules.STANDARD, q.failed_rules)).alias("kept"), "quality.failed_rules")
+
+
+def word_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document encoded with the word-end vocabulary in ``TOKENIZER_DIR``, then decoded."""
+    tokenizer = word_bpe.load_tokenizer(spark, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    encoded = _read(spark, data_dir, "documents").select("doc_id", word_bpe.encode(F.col("text"), tokenizer).alias("ids"))
+    return encoded.select("doc_id", "ids", word_bpe.decode(F.col("ids"), tokenizer).alias("decoded")).select(
+        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
