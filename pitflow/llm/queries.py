@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitflow.llm import quality_rules, word_bpe
+from pitflow.llm import quality_rules, simhash, word_bpe
 from pitflow.sources.tables import table_path
 
 
@@ -36,3 +36,9 @@ def word_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint and the near-duplicate group it belongs to."""
+    groups = simhash.near_duplicate_groups(_read(spark, data_dir, "documents"), shingle_words=4, max_distance=4)
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
