@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitflow.llm import quality_rules, simhash, word_bpe
+from pitflow.llm import decontamination, quality_rules, simhash, word_bpe
 from pitflow.sources.tables import table_path
 
 
@@ -42,3 +42,10 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and the near-duplicate group it belongs to."""
     groups = simhash.near_duplicate_groups(_read(spark, data_dir, "documents"), shingle_words=4, max_distance=4)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document occur in the benchmark in runs of ten, and from how many items."""
+    found = decontamination.contamination(_read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
