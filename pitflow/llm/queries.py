@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitflow.llm import decontamination, quality_rules, simhash, word_bpe
+from pitflow.llm import decontamination, quality_rules, secret_scan, simhash, word_bpe
 from pitflow.sources.tables import table_path
 
 
@@ -49,3 +49,12 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     found = decontamination.contamination(_read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds secrets.  A document stands for a repository, its source for the owner."""
+    found = secret_scan.secret_spans(_read(spark, data_dir, "documents"))
+    base = F.filter("spans", lambda s: s["kind"].isin(*secret_scan.ALWAYS))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    return found.select("doc_id", *map(count, secret_scan.ALWAYS), F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
