@@ -11,11 +11,11 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +23,24 @@ from pyspark.sql import types as T
 
 #: Texts are encoded in runs of about so many bytes, and so many distinct words stay known between runs.
 RUN_BYTES = 1 << 20
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 200_000
+
+
+class Recent(dict):
+    """A dictionary of bounded size: entries in use stay, those not asked for in a while are forgotten."""
+
+    def __init__(self, size: int):
+        super().__init__()
+        self.size, self.older = size, {}
+
+    def unknown(self, keys: set) -> set:
+        """The keys without an entry.  The entries of all others stay at least until the next call."""
+        if len(self) > self.size:
+            self.older = dict(self)
+            self.clear()
+        new = keys.difference(self)
+        self.update((k, self.older[k]) for k in new if k in self.older)
+        return new.difference(self)
 
 
 class WordBpe:
@@ -41,11 +58,14 @@ class WordBpe:
         self._normalize, self._split = library.normalizer.normalize_str, library.pre_tokenizer.pre_tokenize_str
         self.vocab: dict[str, int] = model["vocab"]
         self.ranks = {tuple(m if isinstance(m, list) else m.split(" ")): i for i, m in enumerate(model["merges"])}
-        self.longest = max(len(t.removesuffix(self.end)) for t in self.vocab)
         self.special = {t["content"]: t["id"] for t in parts["added_tokens"]}
         self._special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        self._follows: dict[tuple[str, str], bool] = {}
-        self.known: dict[bytes, bytes] = {}
+        self.names = {i: t for t, i in self.vocab.items()}
+        self._inner = {t: i for t, i in self.vocab.items() if not t.endswith(self.end)}
+        self._final = {t.removesuffix(self.end): i for t, i in self.vocab.items() if t.endswith(self.end)}
+        self._suffixes = {t[i:] for t in [*self._inner, *self._final] for i in range(len(t))}
+        self._follows: dict[int, bool] = {}
+        self._texts, self._words = Recent(KNOWN_WORDS), Recent(KNOWN_WORDS)
 
     def _merged(self, symbols: list[str]) -> list[str]:
         """Plain byte-pair merging, best rank first; used for a pair of tokens only."""
@@ -56,46 +76,48 @@ class WordBpe:
             symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
         return symbols
 
-    def _symbols(self, token: str) -> list[str]:
-        letters = list(token.removesuffix(self.end))
-        if len(letters[0]) < len(token) and token.endswith(self.end):
+    def _may_follow(self, before: int, token: int) -> bool:
+        """Whether merging the letters of two tokens gives these tokens back; before the first is -1."""
+        tokens = [self.names[t] for t in (before, token) if t >= 0]
+        letters = [s for t in tokens for s in t.removesuffix(self.end)]
+        if tokens[-1].endswith(self.end):
             letters[-1] += self.end
-        return letters
-
-    def _may_follow(self, before: str, token: str) -> bool:
-        """Whether merging the two tokens' letters gives these tokens back."""
-        key = (before, token)
-        if (known := self._follows.get(key)) is None:
-            tokens = [before, token] if before else [token]
-            known = self._merged([s for t in tokens for s in self._symbols(t)]) == tokens
-            if len(self._follows) > 2 * KNOWN_WORDS:
-                self._follows.clear()
-            self._follows[key] = known
-        return known
-
-    def _last_token(self, word: str, end: int, suffix: str, last: list[str]) -> str:
-        """The last token of word[:end] (+ suffix), given the last tokens of all shorter prefixes."""
-        for start in range(max(0, end - self.longest), end):
-            token = word[start:end] + suffix
-            if token in self.vocab and self._may_follow(last[start], token):
-                return token
-        raise ValueError(f"the vocabulary lacks the letter {word[end - 1]!r}")
+        return self._merged(letters) == tokens
+
+    def _unfit(self, word: str) -> ValueError:
+        return ValueError(f"the vocabulary can't spell {word!r}")
 
     def encode_words(self, words: set[str]) -> dict[str, list[int]]:
         """Token ids of pre-split words, each shared prefix worked out once."""
-        found, last, previous = {}, [""], ""
+        found, previous = {}, ""
+        last, starts = [-1], [0]  # of each prefix of the current word: its last token and where that begins
+        follows, suffixes = self._follows, self._suffixes
         for word in sorted(words):
             shared = len(os.path.commonprefix((previous, word)))
-            del last[shared + 1 :]
-            for end in range(len(last), len(word)):
-                last.append(self._last_token(word, end, "", last))
-            token, at, ids = self._last_token(word, len(word), self.end, last), len(word), []
-            while token:
-                ids.append(self.vocab[token])
-                at -= len(token) - (len(self.end) if at == len(word) else 0)
-                token = last[at]
+            del last[min(shared + 1, len(word)) :], starts[min(shared + 1, len(word)) :]
+            for end in range(len(last), len(word) + 1):
+                tokens = self._final if end == len(word) else self._inner
+                for start in range(end - 1, -1, -1):
+                    if (part := word[start:end]) not in suffixes:
+                        raise self._unfit(word)
+                    if (token := tokens.get(part)) is not None:
+                        pair = (last[start] + 1) << 32 | token
+                        if (fits := follows.get(pair)) is None:
+                            fits = follows[pair] = self._may_follow(last[start], token)
+                        if fits:
+                            break
+                else:
+                    raise self._unfit(word)
+                last.append(token)
+                starts.append(start)
+            ids, at = [], len(word)
+            while at:
+                ids.append(last[at])
+                at = starts[at]
             found[word] = ids[::-1]
-            previous = word[: len(last) - 1]
+            previous = word[:-1]  # the whole word's token has a word end, which no prefix of another word has
+        if len(follows) > KNOWN_WORDS:
+            follows.clear()
         return found
 
     def _pieces(self, text: str) -> list[str | int]:
@@ -113,14 +135,12 @@ class WordBpe:
     def encode_texts(self, texts: list[bytes]) -> tuple[np.ndarray, list[int]]:
         """The token ids of all texts in a row, and how many each text has."""
         split = [t.split() for t in texts]  # ASCII white space always parts tokens
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        new = {w for words in split for w in words}.difference(self.known)
-        pieces = {w: self._pieces(w.decode("utf-8", "replace")) for w in new}
-        ids = self.encode_words({p for found in pieces.values() for p in found if isinstance(p, str)})
-        for w, found in pieces.items():
-            self.known[w] = np.array([i for p in found for i in (ids[p] if isinstance(p, str) else [p])], dtype=np.int32).tobytes()
-        encoded = [b"".join(map(self.known.__getitem__, words)) for words in split]
+        pieces = {t: self._pieces(t.decode("utf-8", "replace")) for t in self._texts.unknown({t for parts in split for t in parts})}
+        words = {p for found in pieces.values() for p in found if isinstance(p, str)}
+        self._words.update((w, array("i", ids).tobytes()) for w, ids in self.encode_words(self._words.unknown(words)).items())
+        for t, found in pieces.items():
+            self._texts[t] = b"".join(self._words[p] if isinstance(p, str) else array("i", [p]).tobytes() for p in found)
+        encoded = [b"".join(map(self._texts.__getitem__, parts)) for parts in split]
         return np.frombuffer(b"".join(encoded), dtype=np.int32), [len(e) // 4 for e in encoded]
 
 
@@ -157,20 +177,20 @@ def encode(text: Column, tokenizer: Broadcast[str]) -> Column:
     def encoded(texts: pa.Array) -> pa.Array:
         parts = [_encoder(tokenizer.value).encode_texts(run) for run in _runs(texts)]
         ends = np.cumsum([0, *(n for _, counts in parts for n in counts)])
-        return pa.LargeListArray.from_arrays(pa.array(ends, pa.int64()), pa.array(np.concatenate([ids for ids, _ in parts]))).cast(pa.list_(pa.int32()))
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([ids for ids, _ in parts])))
 
     return F.arrow_udf(encoded, T.ArrayType(T.IntegerType())).asNondeterministic()(text)
 
 
 def decode(ids: Column, tokenizer: Broadcast[str]) -> Column:
-    """The text of token ids, special tokens included: without a decoder, tokens joined by one space."""
-
-    def decoded(ids: pa.Array) -> pa.Array:
-        encoder = _encoder(tokenizer.value)
-        names = {i: t for t, i in [*encoder.vocab.items(), *encoder.special.items()]}
-        tokens = pa.array([names.get(i) for i in range(max(names) + 1)], pa.large_string())
-        ids = ids.fill_null([])
-        lists = pa.LargeListArray.from_arrays(pa.array(np.cumsum([0, *pc.list_value_length(ids).to_pylist()]), pa.int64()), tokens.take(ids.flatten()))
-        return pc.binary_join(lists, pa.scalar(" ", pa.large_string())).cast(pa.string())
+    """The text of token ids, special tokens included: without a decoder, tokens joined by one space.
 
-    return F.arrow_udf(decoded, T.StringType()).asNondeterministic()(ids)
+    Runs as plain expressions over a constant array of the vocabulary, which has no spaces in its tokens.  Unknown ids give
+    nothing, and null gives null.
+    """
+    encoder = _encoder(tokenizer.value)
+    names = encoder.names | {i: t for t, i in encoder.special.items()}
+    if sorted(names) != list(range(len(names))):
+        raise ValueError("the vocabulary's ids have gaps")
+    tokens = F.split(F.lit(" ".join(names[i] for i in range(len(names)))), " ")
+    return F.array_join(F.transform(ids, lambda i: F.get(tokens, i)), " ")
