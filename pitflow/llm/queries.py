@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitflow.llm import decontamination, quality_rules, secret_scan, simhash, word_bpe
+from pitflow.llm import chat_format, decontamination, quality_rules, secret_scan, simhash, word_bpe
 from pitflow.sources.tables import table_path
 
 
@@ -58,3 +58,13 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
     joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
     return found.select("doc_id", *map(count, secret_scan.ALWAYS), F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Every conversation of a table (conv_id, turn, role, text) formatted for training and read back from that output."""
+    texts = chat_format.format_conversations(chat_format.linear_replies(turns))
+    read = texts.select(F.col("tree").alias("conv_id"), F.length("formatted").cast("bigint").alias("formatted_chars"), chat_format.read_turns(F.col("formatted")).alias("turns"),
+                        F.array_join(chat_format.read_trained_texts(F.col("formatted"), F.col("loss_spans")), "").alias("trained"))
+    lines = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return read.select("conv_id", F.size("turns").cast("bigint").alias("n_turns"), F.sha2(lines, 256).alias("turns_sha256"),
+                       F.length("trained").cast("bigint").alias("loss_chars"), F.sha2("trained", 256).alias("loss_sha256"), "formatted_chars")
