@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitflow.llm import chat_format, decontamination, quality_rules, secret_scan, simhash, word_bpe
+from pitflow.llm import chat_format, decontamination, quality_rules, secret_scan, simhash, warc, word_bpe
+from pitflow.session import run_dir
 from pitflow.sources.tables import table_path
 
 
@@ -68,3 +69,12 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
     lines = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     return read.select("conv_id", F.size("turns").cast("bigint").alias("n_turns"), F.sha2(lines, 256).alias("turns_sha256"),
                        F.length("trained").cast("bigint").alias("loss_chars"), F.sha2("trained", 256).alias("loss_sha256"), "formatted_chars")
+
+
+def web_archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page written to web archives and read back: its payload's size and digest, and what it revisits."""
+    path = run_dir(spark, "web-archive")
+    warc.write_warc(_read(spark, data_dir, "pages"), path)
+    records = warc.read_warc(spark, path, "record_type string, record_id string, payload_digest string, refers_to string, payload_bytes bigint")
+    return records.select(warc.page_id(F.col("record_id")).alias("page_id"), "payload_bytes", F.substring_index("payload_digest", ":", -1).alias("payload_digest"),
+                          "record_type", warc.page_id(F.col("refers_to")).alias("refers_to"))
