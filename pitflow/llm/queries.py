@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitflow.llm import chat_format, decontamination, quality_rules, secret_scan, simhash, warc, word_bpe
+from pitflow.llm import chat_format, decontamination, quality_rules, secret_scan, simhash, substring_dedup, warc, word_bpe
 from pitflow.session import run_dir
 from pitflow.sources.tables import table_path
 
@@ -78,3 +78,9 @@ def web_archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     records = warc.read_warc(spark, path, "record_type string, record_id string, payload_digest string, refers_to string, payload_bytes bigint")
     return records.select(warc.page_id(F.col("record_id")).alias("page_id"), "payload_bytes", F.substring_index("payload_digest", ":", -1).alias("payload_digest"),
                           "record_type", warc.page_id(F.col("refers_to")).alias("refers_to"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of fifty or more words that an earlier document has."""
+    left = substring_dedup.remove_repeated_passages(_read(spark, data_dir, "documents"), window_words=50)
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

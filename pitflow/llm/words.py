@@ -41,6 +41,15 @@ def mix(values: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def running_hashes(values: np.ndarray, n: int) -> np.ndarray:
+    """A hash of each run of ``n`` consecutive 64-bit values."""
+    size = len(values)
+    total = np.zeros(size + 1, dtype=np.uint64)
+    np.cumsum(values * _power_table(_BASE, "up", size), out=total[1:])
+    runs = max(0, size - n + 1)
+    return mix((total[n : n + runs] - total[:runs]) * _power_table(_BASE_INVERSE, "down", size)[:runs])
+
+
 class TextBlock:
     """Texts laid end to end with the places of their words."""
 
