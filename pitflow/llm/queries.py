@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitflow.llm import chat_format, decontamination, quality_rules, secret_scan, simhash, substring_dedup, warc, word_bpe
+from pitflow.llm import chat_format, decontamination, language_model, quality_rules, secret_scan, simhash, substring_dedup, warc, word_bpe
 from pitflow.session import run_dir
 from pitflow.sources.tables import table_path
 
@@ -84,3 +84,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages of fifty or more words that an earlier document has."""
     left = substring_dedup.remove_repeated_passages(_read(spark, data_dir, "documents"), window_words=50)
     return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's perplexity under a model of all documents labelled as good, and whether it is usual for its language."""
+    trusted = _read(spark, data_dir, "labels").filter("quality = 1").select("doc_id")
+    return language_model.judge_by_perplexity(_read(spark, data_dir, "documents"), trusted)
