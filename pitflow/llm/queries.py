@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitflow.llm import chat_format, decontamination, language_model, quality_rules, secret_scan, simhash, substring_dedup, warc, word_bpe
+from pitflow.llm import chat_format, decontamination, language_model, quality_rules, secret_scan, simhash, substring_dedup, training_order, warc, word_bpe
 from pitflow.session import run_dir
 from pitflow.sources.tables import table_path
 
@@ -90,3 +90,13 @@ def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's perplexity under a model of all documents labelled as good, and whether it is usual for its language."""
     trusted = _read(spark, data_dir, "labels").filter("quality = 1").select("doc_id")
     return language_model.judge_by_perplexity(_read(spark, data_dir, "documents"), trusted)
+
+
+def shuffled_token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as shards of 512-token sequences in a shuffled training order, read back: each slot's token count and digest."""
+    length, shard_records = 512, 16_384
+    ranks = training_order.load_ranks(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    path = run_dir(spark, "token-shards")
+    training_order.write_shards(training_order.pack_sequences(_read(spark, data_dir, "documents").select("text"), ranks, length), path, key=2024, shard_records=shard_records)
+    records = training_order.read_shards(spark, path, length, shard_records)
+    return records.select("slot", F.expr(f"slot div {shard_records}").alias("shard"), (F.octet_length("ids") / 2).cast("bigint").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"))
