@@ -171,3 +171,12 @@ def round_ratio(n: Column | str, d: Column | str, scale: int = 2) -> Column:
 def hundredths_mean(total: Column | str, count: Column | str) -> Column:
     """Mean ``total / count`` in whole hundredths, rounded half away from zero."""
     return round_div(_c(total).cast("long") * F.lit(100), count)
+
+
+TRIP_BLOCK = 100_000
+
+
+def trip_block(trip_id="trip_id", block: int = TRIP_BLOCK) -> Column:
+    """Block of trip ids a trip belongs to, for partitioning tables keyed by trip; -1 without an id.
+    Trip ids grow with time, so a batch touches only few, mostly recent blocks."""
+    return F.coalesce(floor_div(F.col(trip_id), F.lit(block)), F.lit(-1)).cast("bigint")

@@ -32,6 +32,7 @@ class Layers:
         self.silver = f"{root}/silver_haulage_trips"
         self.truck_mart = f"{root}/gold_truck_performance"
         self.material_mart = f"{root}/gold_material_performance"
+        self.checks = f"{root}/quality_report"
 
 
 def build_bronze(spark: SparkSession, raw: DataFrame, layers: Layers) -> DataFrame:
@@ -102,20 +103,17 @@ def checked_layers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
 
 def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild bronze, silver and both marts from the raw table, write them, run the declared
-    checks and report each table's row count with its checks run and failed."""
+    checks (their report is written beside the tables) and return each table's row count."""
     layers, bronze, silver = full_refresh_layers(spark, data_dir)
     truck = build_truck_mart(spark, silver, layers)
     material = build_material_mart(spark, silver, layers)
-    checks = quality_checks.layer_quality_report(bronze, silver).groupBy("table_name").agg(
-        F.count(F.lit(1)).alias("checks_run"), F.count_if(~F.col("passed")).alias("checks_failed"))
+    storage.overwrite_table(quality_checks.layer_quality_report(bronze, silver), layers.checks)
     counts = None
     for name, df in ((quality_checks.BRONZE_TABLE, bronze), (quality_checks.SILVER_TABLE, silver), ("gold_truck_performance", truck),
                      ("gold_material_performance", material)):
         c = df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
         counts = c if counts is None else counts.unionByName(c)
-    return counts.join(checks, "table_name", "left").select(
-        "table_name", "row_count", F.coalesce("checks_run", F.lit(0)).cast("long").alias("checks_run"),
-        F.coalesce("checks_failed", F.lit(0)).cast("long").alias("checks_failed"))
+    return counts
 
 
 # ---------------------------------------------------------------------------------------------

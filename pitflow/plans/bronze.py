@@ -20,10 +20,10 @@ PARTITION_COL = "event_date"
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread an input read as fewer tasks than the cluster has cores (e.g. one large file with
-    one row group) before CPU-heavy parsing; a large input is left as it is scanned."""
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(parallelism) if df.rdd.getNumPartitions() < parallelism else df
+    """Deal the input out over ``spark.pitflow.parseTasks`` tasks before CPU-heavy parsing, if that is set: useful for
+    one large file with a single row group.  By default rows are parsed where they are scanned."""
+    tasks = df.sparkSession.conf.get("spark.pitflow.parseTasks", None)
+    return df.repartition(int(tasks)) if tasks else df
 
 
 def parse_raw(raw: DataFrame) -> DataFrame:

@@ -62,12 +62,22 @@ def hourly_finished_trips(silver: DataFrame) -> DataFrame:
 
 
 def truck_trips_7day_window(silver: DataFrame) -> DataFrame:
-    """Finished trips per truck per day, with the total over that day and the six before."""
-    per = (completed_trips(silver).filter(F.col("trip_date").isNotNull())
-           .groupBy("truck_id", "trip_date").agg(F.count_distinct("trip_id").alias("finished_trips")))
-    day_no = F.datediff(F.col("trip_date"), F.lit("1970-01-01").cast("date"))
-    w = Window.partitionBy("truck_id").orderBy(day_no).rangeBetween(-6, 0)
-    return per.withColumn("trailing_7d_trips", F.sum("finished_trips").over(w))
+    """Finished trips per truck per day, with the distinct trips of that day and the six before.
+
+    A trip finished on several dates counts once in a window.  It enters the total on each of its dates and leaves
+    after seven days, or on its next date if that comes first; a running sum of those steps over
+    the truck's days gives every total."""
+    done = completed_trips(silver).filter(F.col("trip_date").isNotNull()).select("truck_id", "trip_id", "trip_date").distinct()
+    counted = F.col("trip_id").isNotNull().cast("int")
+    following = F.lead("trip_date").over(Window.partitionBy("truck_id", "trip_id").orderBy("trip_date"))
+    leaves = F.least(F.date_add("trip_date", 7), following)
+    steps = done.select("truck_id", F.explode(F.array(
+        F.struct(F.col("trip_date").alias("day"), counted.alias("step"), counted.alias("finished"), F.lit(True).alias("worked")),
+        F.struct(leaves.alias("day"), (-counted).alias("step"), F.lit(0).alias("finished"), F.lit(False).alias("worked")))).alias("s"))
+    days = steps.groupBy("truck_id", F.col("s.day").alias("trip_date")).agg(
+        F.sum("s.step").alias("step"), F.sum("s.finished").alias("finished_trips"), F.max("s.worked").alias("worked"))
+    total = F.sum("step").over(Window.partitionBy("truck_id").orderBy("trip_date"))
+    return days.withColumn("trips_7d", total).filter("worked").select("truck_id", "trip_date", "finished_trips", "trips_7d")
 
 
 def approx_daily_distinct_counts(silver: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -106,42 +116,26 @@ def cycle_time_histogram(silver: DataFrame, width: int = 10) -> DataFrame:
 
 
 def truck_work_sessions(facts: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Group each truck's finished trips (ordered by load time) into work sessions: a trip starts
-    a new session when it loads more than ``gap_minutes`` after the previous trip's end (its dump,
-    or its load when the dump time is missing).
-
-    A truck's whole history would be one window partition, and one truck may carry a large share
-    of all trips; so sessions are first found within (truck, day) and then stitched across days
-    using one summary row per truck-day, whose count is bounded by the calendar.
-    """
-    gap = F.lit(gap_minutes * 60_000_000)
-    trips = facts.filter(F.col("load_timestamp").isNotNull()).select(
-        "truck_id", "trip_id", "trip_date", "load_timestamp",
-        F.coalesce("dump_timestamp", "load_timestamp").alias("end_ts"))
-    w_day = Window.partitionBy("truck_id", "trip_date").orderBy("load_timestamp", "trip_id")
-    prev_end = F.lag("end_ts").over(w_day)
-    starts = prev_end.isNull() | ((ts_to_epoch_micros("load_timestamp") - ts_to_epoch_micros(prev_end)) > gap)
-    trips = trips.withColumn("__start", starts.cast("int")) \
-        .withColumn("local_session", F.sum("__start").over(w_day.rowsBetween(Window.unboundedPreceding, 0)))
-    days = trips.groupBy("truck_id", "trip_date").agg(
-        F.min("load_timestamp").alias("first_load"),
-        F.max_by("end_ts", F.struct("load_timestamp", "trip_id")).alias("last_end"),
-        F.max("local_session").alias("sessions_in_day"))
-    w_truck = Window.partitionBy("truck_id").orderBy("trip_date")
-    prev_day_end = F.lag("last_end").over(w_truck)
-    continues = (prev_day_end.isNotNull()
-                 & ((ts_to_epoch_micros("first_load") - ts_to_epoch_micros(prev_day_end)) <= gap)).cast("int")
-    days = days.withColumn("continues", continues) \
-        .withColumn("new_sessions", F.col("sessions_in_day") - F.col("continues"))
-    days = days.withColumn("sessions_before", F.coalesce(
-        F.sum("new_sessions").over(w_truck.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    offsets = days.select(F.col("truck_id").alias("d_truck"), F.col("trip_date").alias("d_date"), "continues",
-                          "sessions_before")
-    numbered = trips.join(offsets, on=[trips["truck_id"].eqNullSafe(offsets["d_truck"]),
-                                       trips["trip_date"] == offsets["d_date"]], how="inner").select(
-        "truck_id", "trip_id", "load_timestamp", "end_ts",
-        (F.col("sessions_before") + F.col("local_session") - F.col("continues")).cast("long").alias("session_no"))
-    return numbered.groupBy("truck_id", "session_no").agg(
-        F.min("load_timestamp").alias("session_start"), F.max("end_ts").alias("session_end"),
-        F.count(F.lit(1)).alias("trips")
-    ).withColumn("session_minutes", F.timestamp_diff("MINUTE", F.col("session_start"), F.col("session_end")))
+    """Each truck's finished trips, by load time, grouped into work sessions: a trip starts a new one when it loads more than
+    ``gap_minutes`` after every earlier trip of the truck has dumped.  Trips without a load or dump time are left out.
+
+    One truck may carry a large share of all trips, so trips are compared within (truck, day); what earlier days
+    add is one row per truck and day: the latest dump so far."""
+    trips = facts.filter(F.col("load_timestamp").isNotNull() & F.col("dump_timestamp").isNotNull()).select(
+        "truck_id", "trip_id", F.to_date("load_timestamp").alias("day"), "load_timestamp", "dump_timestamp")
+    earlier_days = Window.partitionBy("truck").orderBy("of_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = trips.groupBy(F.col("truck_id").alias("truck"), F.col("day").alias("of_day")).agg(F.max("dump_timestamp").alias("last_dump"))
+    days = days.select("truck", "of_day", F.max("last_dump").over(earlier_days).alias("dumped_before"))
+    trips = trips.join(days, F.col("truck_id").eqNullSafe(F.col("truck")) & (F.col("day") == F.col("of_day")))
+
+    today = Window.partitionBy("truck_id", "day").orderBy("load_timestamp", "trip_id")
+    dumped = F.greatest("dumped_before", F.max("dump_timestamp").over(today.rowsBetween(Window.unboundedPreceding, -1)))
+    gap = ts_to_epoch_micros("load_timestamp") - ts_to_epoch_micros(dumped)
+    starts = (dumped.isNull() | (gap > gap_minutes * 60_000_000)).cast("int")
+    part = F.sum("starts").over(today.rowsBetween(Window.unboundedPreceding, 0))
+    # Part 0 of a day goes on with the session of the day before.
+    parts = trips.withColumn("starts", starts).withColumn("part", part).groupBy("truck_id", "day", "part").agg(
+        F.min("load_timestamp").alias("first_load"), F.max("dump_timestamp").alias("last_dump"), F.count(F.lit(1)).alias("trips"))
+    session = F.sum((F.col("part") > 0).cast("int")).over(Window.partitionBy("truck_id").orderBy("day", "part"))
+    return parts.withColumn("session", session).groupBy("truck_id", "session").agg(
+        F.min("first_load").alias("session_start"), F.max("last_dump").alias("session_end"), F.sum("trips").alias("trips")).drop("session")

@@ -1,10 +1,8 @@
 """Gold marts over silver's finished trips (rows whose status is exactly IDLE).
 
-Both marts count distinct trips.  Instead of letting several COUNT(DISTINCT ...) expand every
-row once per distinct expression, each mart first aggregates per (group, trip) - a hash
-aggregate with map-side combine - and then sums per group.  Distinct trucks and operators, the
-only distinct counts over other columns, are separate single-distinct aggregates whose partial
-results are tiny, unioned back with the trip level and summed once more.  All results are exact.
+Both marts count distinct trips, although a trip may have several finishing rows.  Each first aggregates per
+(group, trip), with map-side combine, so that the group's own sums and distinct counts see every trip once.
+All results are exact.
 """
 
 from __future__ import annotations
@@ -30,13 +28,15 @@ def _flag(cond) -> F.Column:
 
 def _cycle_moments() -> list:
     c = F.col("cycle_time_minutes")
-    return [F.count(c).alias("n"), F.sum(c).alias("s"), F.sum(c * c).alias("ss"),
+    wide = c.cast("decimal(19,0)")  # a far-off dump time's square leaves the integers
+    return [F.count(c).alias("n"), F.sum(c).alias("s"), F.sum(wide * wide).cast("decimal(38,0)").alias("ss"),
             F.min(c).alias("mn"), F.max(c).alias("mx")]
 
 
 def _stddev_samp(n, s, ss) -> F.Column:
-    """Sample standard deviation from exact integer moments; NULL under two values."""
-    var_num = n * ss - s * s
+    """Sample standard deviation from exact moments; NULL under two values."""
+    wide = s.cast("decimal(19,0)")
+    var_num = n.cast("decimal(10,0)") * ss.cast("decimal(27,0)") - wide * wide
     return F.when(n >= 2, F.round(F.sqrt(var_num.cast("double") / (n * (n - 1)).cast("double")), 2))
 
 
@@ -107,37 +107,25 @@ def material_performance(silver: DataFrame) -> DataFrame:
 def material_metrics(silver: DataFrame) -> DataFrame:
     """The material mart's per-route metrics before the share of the day (depends only on silver
     rows of the route's own trip date)."""
-    base = completed_trips(silver)
-    per_trip = base.groupBy(*MATERIAL_KEYS, "trip_id").agg(
-        _flag(F.col("shift") == "DAY").alias("day"),
-        _flag(F.col("shift") == "NIGHT").alias("night"),
-        F.count("cycle_time_minutes").alias("n"),
-        F.sum("cycle_time_minutes").alias("s"),
-    )
-    has_trip = F.col("trip_id").isNotNull()
-    trips = per_trip.groupBy(*MATERIAL_KEYS).agg(
-        F.count("trip_id").alias("total_trips"),
-        F.count(F.when(has_trip & (F.col("day") == 1), 1)).alias("day_shift_trips"),
-        F.count(F.when(has_trip & (F.col("night") == 1), 1)).alias("night_shift_trips"),
+    # One row for each trip, truck and operator of a route: repeats are gone before the route's own sums.
+    parts = completed_trips(silver).groupBy(*MATERIAL_KEYS, "trip_id", "truck_id", "operator_id").agg(
+        F.max(F.col("shift") == "DAY").alias("day"), F.max(F.col("shift") == "NIGHT").alias("night"),
+        F.count("cycle_time_minutes").alias("n"), F.sum("cycle_time_minutes").alias("s"))
+    trip = F.col("trip_id")
+    return parts.groupBy(*MATERIAL_KEYS).agg(
+        F.count_distinct(trip).alias("total_trips"), F.count_distinct("truck_id").alias("unique_trucks"),
+        F.count_distinct("operator_id").alias("unique_operators"),
+        F.count_distinct(F.when(F.col("day"), trip)).alias("day_shift_trips"),
+        F.count_distinct(F.when(F.col("night"), trip)).alias("night_shift_trips"),
         F.sum("n").alias("n"), F.sum("s").alias("s"))
-    trucks = base.groupBy(*MATERIAL_KEYS).agg(F.count_distinct("truck_id").alias("unique_trucks"))
-    operators = base.groupBy(*MATERIAL_KEYS).agg(F.count_distinct("operator_id").alias("unique_operators"))
-    combined = (trips.unionByName(trucks, allowMissingColumns=True)
-                .unionByName(operators, allowMissingColumns=True)
-                .groupBy(*MATERIAL_KEYS)
-                .agg(*[F.max(c).alias(c) for c in ("total_trips", "day_shift_trips", "night_shift_trips", "n",
-                                                   "unique_trucks", "unique_operators")],
-                     F.sum("s").alias("s")))
-    return combined
 
 
 def material_share(combined: DataFrame) -> DataFrame:
     """Final material mart columns, with each route's share of its date's trips."""
+    # A day has as many rows here as routes were used, however many trips they saw.
     day = Window.partitionBy("trip_date")
     out = combined.select(
-        *MATERIAL_KEYS, "total_trips",
-        F.coalesce("unique_trucks", F.lit(0)).alias("unique_trucks"),
-        F.coalesce("unique_operators", F.lit(0)).alias("unique_operators"),
+        *MATERIAL_KEYS, "total_trips", "unique_trucks", "unique_operators",
         round_ratio(F.col("s"), F.col("n")).alias("avg_cycle_time_minutes"),
         F.col("s").alias("total_haulage_minutes"),
         "day_shift_trips", "night_shift_trips",

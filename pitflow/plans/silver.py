@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from pitflow import schemas
 from pitflow.functions import (boundary_diff, classify_contains, clean_string, cycle_anomaly, cycle_time,
-                               shift_of, status_order, surrogate_key)
+                               shift_of, status_order, surrogate_key, trip_block)
 from pitflow.sources import storage
 
-PARTITION_COL = "valid_date"
+PARTITION_COL = "trip_block"
+
+
 def pool_order() -> list:
     """Among pooled copies of one silver key: the later run wins, then the later ingest."""
     return [F.col("dbt_timestamp").desc(), F.col("ingested_at").desc()]
@@ -81,51 +83,41 @@ def restate(pool: DataFrame) -> DataFrame:
 
 
 def with_partition(silver: DataFrame) -> DataFrame:
-    """Silver is stored by the date of valid_from, a function of its key."""
-    return silver.withColumn(PARTITION_COL, F.to_date("valid_from"))
+    """Silver is stored by block of trip ids, so all rows of a trip lie in one partition."""
+    return silver.withColumn(PARTITION_COL, trip_block())
 
 
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
     return storage.read_layer(spark, path, schemas.SILVER_COLUMNS)
 
 
-def stored_rows_of(spark: SparkSession, path: str, trips: DataFrame) -> tuple[DataFrame | None, list]:
-    """All stored silver rows of the given trips, however old, and the trip dates they carry.
+def stored_rows_of(spark: SparkSession, path: str, trips: DataFrame) -> DataFrame:
+    """All stored silver rows of the given trips, however old, read from those trips' blocks only.
 
-    First a three-column pass (trip id, partition date, trip date) finds the partitions that hold
-    those trips; then only those partitions are read in full.  Both date lists are bounded by the
-    calendar."""
-    stored = storage.read_layer(spark, path)
-    pairs = (stored.select("trip_id", PARTITION_COL, "trip_date").join(trips, "trip_id", "left_semi")
-             .select(PARTITION_COL, "trip_date").distinct().collect())
-    if not pairs:
-        return None, []
-    dates = sorted({r[0] for r in pairs})
-    rows = stored.filter(F.col(PARTITION_COL).isin(dates)).join(trips, "trip_id", "left_semi")
-    return rows, list({r[1] for r in pairs})
+    The collected blocks number one for every hundred thousand trips at most."""
+    blocks = [r[0] for r in trips.select(trip_block()).distinct().collect()]
+    return storage.read_layer(spark, path).filter(F.col(PARTITION_COL).isin(blocks)).join(trips, "trip_id", "left_semi")
 
 
-def upsert_silver(spark: SparkSession, new_base: DataFrame, path: str) -> list:
+def upsert_silver(spark: SparkSession, new_base: DataFrame, path: str, report_dates: bool = False) -> list:
     """Restate every trip present in ``new_base`` and upsert the result on silver's key.
 
-    Returns the trip dates whose rows may have changed: those of the trips' stored rows and of
-    the new rows (restated rows are a subset of both), for refreshing date-partitioned marts."""
-    # The new rows feed three steps (touched trips, the pool, their dates): keep them for the run.
+    With ``report_dates`` it returns the trip dates whose rows may have changed: those of the trips' stored rows
+    and of the new rows (restated rows are a subset of both), for refreshing marts kept by date."""
+    # The new rows feed several steps (their blocks, the pool, their dates): keep them for the run.
     new_base = new_base.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        old, old_dates = None, []
+        pool = new_base
         if storage.has_data(spark, path):
-            old, old_dates = stored_rows_of(spark, path, new_base.select("trip_id").distinct())
-        if old is not None:
-            rows = restate(old.select(*schemas.SILVER_BASE_COLUMNS).unionByName(new_base))
-        else:
-            rows = restate(new_base)
-        storage.merge_upsert(spark, with_partition(rows), path, schemas.SILVER_KEY, PARTITION_COL,
+            old = stored_rows_of(spark, path, new_base.select("trip_id").distinct())
+            pool = old.select(*schemas.SILVER_BASE_COLUMNS).unionByName(new_base)
+        # Both date columns are read before the table changes; one value per calendar day.
+        dates = [r[0] for r in pool.select(F.to_date("load_timestamp")).distinct().collect()] if report_dates else []
+        storage.merge_upsert(spark, with_partition(restate(pool)), path, schemas.SILVER_KEY, PARTITION_COL,
                              delta_unique=True)
-        new_dates = [r[0] for r in new_base.select(F.to_date("load_timestamp")).distinct().collect()]
     finally:
         new_base.unpersist()
-    return sorted(set(old_dates) | set(new_dates), key=lambda d: (d is None, d))
+    return sorted(dates, key=lambda d: (d is None, d))
 
 
 def load_silver(spark: SparkSession, bronze_path: str, path: str, run_ts) -> None:

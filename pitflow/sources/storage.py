@@ -8,6 +8,7 @@ survives a failed publish), then publishes them with a dynamic partition overwri
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Sequence
 from datetime import datetime
@@ -15,6 +16,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pitflow.sources.tables import _hadoop_path
 
@@ -33,23 +35,39 @@ def delete_own(spark: SparkSession, path: str) -> None:
 
 def has_data(spark: SparkSession, path: str) -> bool:
     """True when the folder holds a table with at least one row: a partition folder (Spark
-    creates none for empty output) or a non-empty data file.  One listing, no Spark job."""
+    creates none for empty output) or a row in any of its data files."""
     p, fs = _hadoop_path(spark, path)
     if not fs.exists(p):
         return False
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if name.startswith(("_", ".")):
-            continue
-        if status.isDirectory() and "=" in name:
-            return True
-        if status.isFile() and status.getLen() > 0 and name.endswith(".parquet"):
-            return _file_has_rows(spark, status.getPath().toString())
-    return False
+    found = [st.getPath().getName() for st in fs.listStatus(p)]
+    if any("=" in name and not name.startswith(("_", ".")) for name in found):
+        return True
+    return any(name.endswith(".parquet") for name in found) and not read_layer(spark, path).isEmpty()
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """True when the last full write of a table ran to its end."""
+    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
-def _file_has_rows(spark: SparkSession, file_path: str) -> bool:
-    return bool(spark.read.parquet(file_path).limit(1).count())
+def _read_text(spark: SparkSession, path: str) -> str | None:
+    p, fs = _hadoop_path(spark, path)
+    if not fs.exists(p):
+        return None
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").strip()
+    finally:
+        stream.close()
+
+
+def _write_text(spark: SparkSession, path: str, text: str) -> None:
+    p, fs = _hadoop_path(spark, path)
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
 
 
 def _staging_root(path: str) -> str:
@@ -57,8 +75,16 @@ def _staging_root(path: str) -> str:
 
 
 def _publish(spark: SparkSession, staged: str, path: str, partition_col: str) -> None:
-    """Replace the target's partitions that the staged copy holds (dynamic partition overwrite)."""
-    (read_layer(spark, staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Put a complete staged copy in place: moved as a whole if there is no table yet, else by
+    replacing the table's partitions that the copy holds (dynamic partition overwrite)."""
+    target, fs = _hadoop_path(spark, path)
+    if not fs.exists(target):
+        fs.mkdirs(target.getParent())
+        fs.rename(_hadoop_path(spark, staged)[0], target)
+        return
+    rows = read_layer(spark, staged)
+    _write_schema(spark, path, rows.schema)
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).format("parquet").save(path))
 
 
@@ -81,8 +107,8 @@ def finish_pending(spark: SparkSession, path: str) -> int:
         published = jvm.org.apache.hadoop.fs.Path(run, "_PUBLISHED")
         if fs.exists(jvm.org.apache.hadoop.fs.Path(merged, "_SUCCESS")) and not fs.exists(published):
             values = _partition_values(spark, merged.toString())
-            if values:
-                _publish(spark, merged.toString(), path, values[0][0])
+            if values or not path_exists(spark, path):
+                _publish(spark, merged.toString(), path, values[0][0] if values else "")
                 _advance_marks(spark, path, jvm.org.apache.hadoop.fs.Path(run, "delta").toString())
             fs.create(published, True).close()
             done += 1
@@ -102,9 +128,25 @@ def _partition_values(spark: SparkSession, path: str) -> list[tuple[str, str | N
     return out
 
 
+def _schema_file(path: str) -> str:
+    # Under a name Spark's readers skip; a full overwrite removes it with the data.
+    return f"{path.rstrip('/')}/_schema"
+
+
+def _write_schema(spark: SparkSession, path: str, schema: StructType) -> None:
+    """Keep the table's columns with it, those that earlier files have included."""
+    stored = _read_text(spark, _schema_file(path))
+    old = StructType.fromJson(json.loads(stored)).fields if stored else []
+    known = {f.name for f in schema.fields}
+    _write_text(spark, _schema_file(path), StructType(schema.fields + [f for f in old if f.name not in known]).json())
+
+
 def read_layer(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Read a stored layer; schema merged across files so added columns read NULL on old rows."""
-    df = spark.read.option("mergeSchema", "true").parquet(path)
+    """Read a stored layer with the schema kept beside it: no file footers are merged, columns added later read NULL
+    on old rows, and an empty table has its columns.  Folders without a kept schema are read by merging footers."""
+    schema = _read_text(spark, _schema_file(path))
+    reader = spark.read.schema(StructType.fromJson(json.loads(schema))) if schema else spark.read.option("mergeSchema", "true")
+    df = reader.parquet(path)
     if columns is not None:
         present = set(df.columns)
         df = df.select(*[c for c in columns if c in present])
@@ -123,6 +165,7 @@ def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] | None
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
+    _write_schema(df.sparkSession, path, df.schema)
 
 
 def _mark_file(path: str, col: str) -> str:
@@ -132,24 +175,12 @@ def _mark_file(path: str, col: str) -> str:
 
 
 def _read_mark(spark: SparkSession, path: str, col: str):
-    p, fs = _hadoop_path(spark, _mark_file(path, col))
-    if not fs.exists(p):
-        return None
-    stream = fs.open(p)
-    try:
-        text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").strip()
-    finally:
-        stream.close()
+    text = _read_text(spark, _mark_file(path, col))
     return datetime.fromisoformat(text) if text else None
 
 
 def _write_mark(spark: SparkSession, path: str, col: str, value) -> None:
-    p, fs = _hadoop_path(spark, _mark_file(path, col))
-    out = fs.create(p, True)
-    try:
-        out.write(bytearray(value.isoformat(sep=" ").encode("utf-8")))
-    finally:
-        out.close()
+    _write_text(spark, _mark_file(path, col), value.isoformat(sep=" "))
 
 
 def _advance_mark(spark: SparkSession, path: str, col: str, candidate) -> None:
@@ -221,20 +252,23 @@ def merge_upsert(spark: SparkSession, delta: DataFrame, path: str, keys: Sequenc
     ``partition_col`` must be a function of the key, so matches live in the delta's partitions.
     ``delta_unique`` tells that the delta already holds one row per key.
 
-    Steps: the delta is written once to a run folder (it is computed once, and its partition
-    folders name the touched partitions without another job); the touched stored partitions and
-    the delta are merged into a second staged copy; that copy is published with a dynamic
-    partition overwrite and the run folder removed.
+    The first run writes the delta once, complete, beside the table's place and then moves it there.
+    Later runs write the delta to a run folder (it is computed once, and its partition folders name the
+    touched partitions without another job), merge it with the touched stored partitions into a
+    second staged copy, and publish that with a dynamic partition overwrite.  A run that stops half-way leaves either nothing or a complete
+    staged copy, which ``finish_pending`` publishes before anything else reads the table.
     """
     finish_pending(spark, path)
     delta = delta.withColumn("__src", F.lit(1))
     order = list(prefer or []) + [F.col("__src").desc()]
     if not delta_unique:
         delta = keep_latest(delta, keys, order)
-    if not has_data(spark, path):
-        overwrite_table(delta.drop("__src"), path, [partition_col])
-        return
     run = f"{_staging_root(path)}/{uuid.uuid4().hex}"
+    if not path_exists(spark, path):
+        overwrite_table(delta.drop("__src"), f"{run}/merged", [partition_col])
+        _publish(spark, f"{run}/merged", path, partition_col)
+        delete_own(spark, run)
+        return
     overwrite_table(delta, f"{run}/delta", [partition_col], rebalance=False)
     touched = [v for _, v in _partition_values(spark, f"{run}/delta")]
     if touched:
