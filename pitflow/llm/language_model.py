@@ -25,6 +25,8 @@ ORDER, CLASS_BITS = 4, 6
 #: A document may lie so many interquartile ranges outside the quartiles of its language's trusted documents.
 FENCE = 10.0
 LEAST_DISCOUNT = 0.1
+#: Ids of trusted documents that are broadcast, about 100 MB.
+BROADCAST_IDS = 5_000_000
 
 
 def _class_table() -> np.ndarray:
@@ -88,21 +90,20 @@ def train(trusted: DataFrame) -> DataFrame:
         shorter = F.col("gram").bitwiseAND(F.lit((1 << CLASS_BITS * size) - 1))
         tables[size] = written(tables[size + 1].groupBy(shorter.alias("gram")).agg(F.count("*").alias("n")), "gram-counts")
 
-    spark = trusted.sparkSession
-    lower = spark.createDataFrame([(0, 2.0**-CLASS_BITS)], "gram bigint, p double")
-    model = lower.select(F.lit(0).alias("size"), "gram", "p")
-    weights = None
+    model = trusted.sparkSession.createDataFrame([(0, 0, 2.0**-CLASS_BITS)], "size int, gram bigint, p double")
+    lower = weights = None
     for size in range(1, ORDER + 1):
         d1, d2, d3 = _discounts(tables[size])
         grams = tables[size].select("gram", "n", F.shiftright("gram", CLASS_BITS).alias("context"),
                                     F.col("gram").bitwiseAND(F.lit((1 << CLASS_BITS * (size - 1)) - 1)).alias("shorter"),
                                     F.when(F.col("n") == 1, d1).when(F.col("n") == 2, d2).otherwise(d3).alias("discount"))
         contexts = grams.groupBy("context").agg(F.sum("n").alias("total"), (F.sum("discount") / F.sum("n")).alias("rest"))
-        below = lower.withColumnRenamed("gram", "shorter").withColumnRenamed("p", "lower_p")
         if size == 1:
-            grams = grams.withColumn("shorter", F.lit(0).cast("bigint"))
+            grams = grams.withColumn("lower_p", F.lit(2.0**-CLASS_BITS))
+        else:
+            grams = grams.join(lower.select(F.col("gram").alias("shorter"), F.col("p").alias("lower_p")), "shorter")
         p = (F.col("n") - F.col("discount")) / F.col("total") + F.col("rest") * F.col("lower_p")
-        lower = written(grams.join(contexts, "context").join(below, "shorter").select("gram", p.alias("p")), "gram-odds")
+        lower = written(grams.join(contexts, "context").select("gram", p.alias("p")), "gram-odds")
         model = model.union(lower.select(F.lit(size), "gram", "p"))
         rest = contexts.select(F.lit(size - 1).alias("size"), F.col("context").alias("gram"), "rest")
         weights = rest if weights is None else weights.union(rest)
@@ -153,6 +154,11 @@ def load(model: DataFrame) -> Broadcast[Scorer]:
     return model.sparkSession.sparkContext.broadcast(Scorer(*(table[c].to_numpy() for c in table.column_names)))
 
 
+def _chosen(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose id is listed.  Up to BROADCAST_IDS ids go to every task, so that texts stay where they are; more are joined by key."""
+    return rows.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "id", "left_semi")
+
+
 def judge_by_perplexity(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
                         fence: float = FENCE) -> DataFrame:
     """Score all of ``docs`` with a model of those whose id is in the one column of ``trusted_ids``.
@@ -163,10 +169,10 @@ def judge_by_perplexity(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
     trusted = trusted_ids.select(F.col(trusted_ids.columns[0]).alias("id")).distinct()
-    model = load(train(rows.join(trusted, "id", "left_semi").select("text")))
+    model = load(train(_chosen(rows, trusted).select("text")))
     scored = written(rows.select("id", "lang", perplexity(F.col("text"), model).alias("perplexity")), "perplexities")
 
-    known = scored.join(trusted, "id", "left_semi").filter("perplexity is not null").withColumn("x", F.log2("perplexity"))
+    known = _chosen(scored, trusted).filter("perplexity is not null").withColumn("x", F.log2("perplexity"))
     quartiles = F.percentile_approx("x", [0.25, 0.75], 10_000)
     low = lambda q: F.pow(F.lit(2.0), q[0] - fence * (q[1] - q[0]))
     high = lambda q: F.pow(F.lit(2.0), q[1] + fence * (q[1] - q[0]))
