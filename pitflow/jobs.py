@@ -28,6 +28,7 @@ class Layers:
 
     def __init__(self, root: str):
         self.root = root
+        self.raw = f"{root}/raw_haulage_trips"
         self.bronze = f"{root}/bronze_haulage_trips"
         self.silver = f"{root}/silver_haulage_trips"
         self.truck_mart = f"{root}/gold_truck_performance"
@@ -170,6 +171,40 @@ def silver_daily_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver_plan.read_silver(spark, layers.silver)
 
 
+def continue_warehouse(spark: SparkSession, root: str, new_rows: DataFrame, run_ts: str) -> Layers:
+    """One scheduled run on the warehouse in ``root``, which may be empty at first.
+
+    Appends those raw rows whose file and load time no earlier run has loaded, carries everything not yet processed through bronze and
+    silver, then replaces both marts and the check report.  Progress is noted last: a run that stops anywhere can be
+    repeated, and one without new rows changes nothing."""
+    layers = Layers(root)
+    if storage.path_exists(spark, layers.raw):
+        loaded = storage.read_layer(spark, layers.raw).select("file_name", "ingested_at").distinct()
+        new_rows = new_rows.join(loaded, ["file_name", "ingested_at"], "left_anti").select(*new_rows.columns)
+    storage.append_load(spark, new_rows, layers.raw)
+    done, last = storage.read_progress(spark, root), storage.last_load(spark, layers.raw)
+    if last > done:
+        pending = storage.read_layer(spark, layers.raw).filter(F.col("load") > done).drop("load")
+        warehouse_stream.process_raw_batch(spark, pending, layers.bronze, layers.silver, run_ts)
+        warehouse_stream.refresh_marts(spark, layers.silver, layers.truck_mart, layers.material_mart)
+        bronze, silver = bronze_plan.read_bronze(spark, layers.bronze), silver_plan.read_silver(spark, layers.silver)
+        storage.overwrite_table(quality_checks.layer_quality_report(bronze, silver), layers.checks)
+        storage.write_progress(spark, root, last)
+    return layers
+
+
+def warehouse_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three scheduled runs on one lasting warehouse - the initial snapshot, the loaded raw changes, then the changes still on
+    the topics - and the material mart after them."""
+    root = run_dir(spark, "daily-warehouse")
+    snapshot = cdc.snapshot_records(read_source(spark, data_dir), "2025-03-01 00:00:00")
+    continue_warehouse(spark, root, landing.snapshot_raw_rows(snapshot, "2025-03-01 00:00:00"), "2025-03-01 06:00:00")
+    continue_warehouse(spark, root, read_raw(spark, data_dir), "2025-03-22 06:00:00")
+    _, landed = _land(spark, data_dir, "daily-landing")
+    layers = continue_warehouse(spark, root, landing.raw_load(spark, landed, "2025-03-29 01:00:00"), DEFAULT_RUN_TS)
+    return storage.read_layer(spark, layers.material_mart)
+
+
 # ---------------------------------------------------------------------------------------------
 # Streams
 # ---------------------------------------------------------------------------------------------
@@ -213,9 +248,10 @@ def cdc_land_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_load_landed(spark: SparkSession, data_dir: str, loaded_at: str = "2025-03-29 01:00:00") -> DataFrame:
-    """Landed change files loaded as raw-table rows."""
-    _, root = _land(spark, data_dir, "raw-load")
-    return landing.raw_load(spark, root, loaded_at)
+    """Landed change files appended to a raw table, and that table's rows."""
+    layers, root = _land(spark, data_dir, "raw-load")
+    storage.append_load(spark, landing.raw_load(spark, root, loaded_at), layers.raw)
+    return storage.read_layer(spark, layers.raw).drop("load")
 
 
 def landing_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

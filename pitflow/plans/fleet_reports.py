@@ -70,10 +70,10 @@ def truck_trips_7day_window(silver: DataFrame) -> DataFrame:
     done = completed_trips(silver).filter(F.col("trip_date").isNotNull()).select("truck_id", "trip_id", "trip_date").distinct()
     counted = F.col("trip_id").isNotNull().cast("int")
     following = F.lead("trip_date").over(Window.partitionBy("truck_id", "trip_id").orderBy("trip_date"))
-    leaves = F.least(F.date_add("trip_date", 7), following)
-    steps = done.select("truck_id", F.explode(F.array(
+    stays = done.withColumn("leaves", F.least(F.date_add("trip_date", 7), following))
+    steps = stays.select("truck_id", F.explode(F.array(
         F.struct(F.col("trip_date").alias("day"), counted.alias("step"), counted.alias("finished"), F.lit(True).alias("worked")),
-        F.struct(leaves.alias("day"), (-counted).alias("step"), F.lit(0).alias("finished"), F.lit(False).alias("worked")))).alias("s"))
+        F.struct(F.col("leaves").alias("day"), (-counted).alias("step"), F.lit(0).alias("finished"), F.lit(False).alias("worked")))).alias("s"))
     days = steps.groupBy("truck_id", F.col("s.day").alias("trip_date")).agg(
         F.sum("s.step").alias("step"), F.sum("s.finished").alias("finished_trips"), F.max("s.worked").alias("worked"))
     total = F.sum("step").over(Window.partitionBy("truck_id").orderBy("trip_date"))

@@ -16,7 +16,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from pitflow.sources.tables import _hadoop_path
 
@@ -280,3 +280,34 @@ def merge_upsert(spark: SparkSession, delta: DataFrame, path: str, keys: Sequenc
         _publish(spark, f"{run}/merged", path, partition_col)
         _advance_marks(spark, path, f"{run}/delta")
     delete_own(spark, run)
+
+
+def append_load(spark: SparkSession, rows: DataFrame, path: str) -> bool:
+    """Append ``rows`` to a table as its next load (partition column ``load``, 1, 2, ...); returns False if there are none.
+
+    The load is written beside the table and moved into it when complete, so a run that stops half-way adds nothing."""
+    staged = f"{_staging_root(path)}/{uuid.uuid4().hex}"
+    rows.write.parquet(staged)
+    if not has_data(spark, staged):
+        delete_own(spark, staged)
+        return False
+    number = last_load(spark, path) + 1
+    _write_schema(spark, path, StructType([*rows.schema.fields, StructField("load", LongType())]))
+    source, fs = _hadoop_path(spark, staged)
+    if not fs.rename(source, _hadoop_path(spark, f"{path}/load={number}")[0]):
+        raise OSError(f"load {number} of {path} could not be put in place")
+    return True
+
+
+def last_load(spark: SparkSession, path: str) -> int:
+    """Number of a table's latest load; 0 without any."""
+    return max((int(v) for _, v in _partition_values(spark, path)), default=0) if path_exists(spark, path) else 0
+
+
+def read_progress(spark: SparkSession, path: str) -> int:
+    """The load up to which a folder's tables are complete; 0 at first."""
+    return int(_read_text(spark, f"{path}/_progress") or 0)
+
+
+def write_progress(spark: SparkSession, path: str, load: int) -> None:
+    _write_text(spark, f"{path}/_progress", str(load))

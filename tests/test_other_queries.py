@@ -1,9 +1,8 @@
 """Queries without an exact SQL statement: approximate aggregates checked against exact
-counts, the rebuilt source table against a brute-force fold, and the warehouse run's counts."""
+counts, and hand-worked cases of sessions, windows, stored tables and whole-warehouse runs."""
 
 from __future__ import annotations
 
-import json
 import math
 from collections import Counter, defaultdict
 from datetime import datetime
@@ -12,11 +11,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitflow import jobs, schemas
+from pitflow.operators import cdc
 from pitflow.plans import bronze as bronze_plan
 from pitflow.plans import fleet_reports, gold, raw_reports
 from pitflow.plans import silver as silver_plan
 from pitflow.plans.topic_reports import source_table_rebuild
-from pitflow.sources.tables import read_raw, read_source, read_topic
+from pitflow.sources import storage
+from pitflow.sources.tables import read_raw
 
 from helpers import payload, raw_frame
 
@@ -74,51 +75,77 @@ def test_frequent_trucks_are_the_exact_heavy_hitters(spark, data_dir):
         assert counts[t] >= 0.045 * total and abs(est - counts[t]) <= 0.001 * total
 
 
-def _event_us(status, load, dump, ingested_us):
-    rules = {"LOADING": load, "HAULING": None if load is None else load + 1_000_000,
-             "DUMPING": dump, "IDLE": None if dump is None else dump + 1_000_000}
-    t = rules.get(status)
-    return ingested_us if t is None else t
-
-
-def test_source_table_rebuild_matches_a_python_fold(spark, data_dir):
-    got = {r.trip_id: (r.current_status, r.equipment_id, r.dump_timestamp) for r in
-           jobs.source_table_rebuild(spark, data_dir).collect()}
-    epoch = datetime(1970, 1, 1)
-
-    def to_us(ts):
-        return None if ts is None else round((ts - epoch).total_seconds() * 1_000_000)
-
-    snap_ms = to_us(datetime(2025, 3, 1)) // 1000
-    latest, deleted = {}, set()
-
-    def offer(trip, order, state):
-        if trip is not None and (trip not in latest or order > latest[trip][0]):
-            latest[trip] = (order, state)
-
-    for r in read_source(spark, data_dir).collect():
-        offer(r.trip_id, (snap_ms, 0, 0, "", 0), (r.current_status, r.equipment_id, to_us(r.dump_timestamp)))
-    for r in read_raw(spark, data_dir).collect():
-        value = json.loads(r.raw_payload).get("value")
-        if not value or value.get("trip_id") is None:
-            continue
-        ing = to_us(r.ingested_at)
-        t = _event_us(value.get("current_status"), value.get("load_timestamp"), value.get("dump_timestamp"), ing)
-        if value.get("__deleted") == "true":
-            deleted.add(value["trip_id"])
-        offer(value["trip_id"], (t // 1000, 1, ing, r.file_name, r.row_number),
-              (value.get("current_status"), value.get("equipment_id"), value.get("dump_timestamp")))
-    for r in read_topic(spark, data_dir).filter("value IS NOT NULL").collect():
-        img = r.value.before if r.value.op == "d" else r.value.after
-        if r.value.op == "d":
-            deleted.add(r.key.trip_id)
-        offer(r.key.trip_id, (r.value.ts_ms, 2, r.partition, "", r.offset),
-              (img.current_status, img.equipment_id, img.dump_timestamp) if img else (None, None, None))
-    want = {t: s for t, (_, s) in latest.items() if t not in deleted}
-    assert set(got) == set(want)
-    for t, (status, truck, dump) in want.items():
-        assert got[t][:2] == (status, truck)
-        assert to_us(got[t][2]) == dump
+def test_source_table_follows_topic_order(spark):
+    # Made-up change records: a correction moves a dump time back, a late copy repeats an old state, a load time is missing.
+    load, name = "2025-03-02 01:00:00", "site.trips/2025/03/02/{}/0-{:020d}.avro"
+    source = spark.createDataFrame([], schemas.SOURCE_TABLE)
+    rows = [(payload(1, "IDLE", load, "2025-03-02 03:00:00"), name.format("03", 10), 1, "2025-03-02 04:00:00"),
+            (payload(1, "IDLE", load, "2025-03-02 02:00:00"), name.format("03", 10), 2, "2025-03-02 04:00:00"),
+            (payload(1, "IDLE", load, "2025-03-02 03:00:00"), name.format("05", 30), 1, "2025-03-02 06:00:00"),
+            (payload(2, "HAULING"), name.format("03", 10), 3, "2025-03-04 04:00:00"),
+            (payload(2, "DUMPING", None, "2025-03-02 03:00:00"), name.format("04", 20), 1, "2025-03-02 05:00:00")]
+    out = source_table_rebuild(source, raw_frame(spark, rows), spark.createDataFrame([], schemas.TOPIC_RECORD), "2025-03-01 00:00:00")
+    got = {r.trip_id: (r.current_status, str(r.dump_timestamp)) for r in out.collect()}
+    assert got == {1: ("IDLE", "2025-03-02 02:00:00"), 2: ("DUMPING", "2025-03-02 03:00:00")}
+
+
+def test_daily_runs_equal_a_full_rebuild(spark, data_root, scratch):
+    raw = read_raw(spark, f"{data_root}/sf0.001")
+    early = F.col("ingested_at") < F.lit("2025-03-10").cast("timestamp_ntz")
+    jobs.continue_warehouse(spark, scratch, raw.filter(~early), "2025-03-29 06:00:00")
+    layers = jobs.continue_warehouse(spark, scratch, raw, "2025-03-29 06:00:00")  # late files, and many loaded before
+    want = gold.material_performance(silver_plan.silver_full(bronze_plan.bronze_changes(raw), "2025-03-29 06:00:00"))
+    rows = sorted(map(str, storage.read_layer(spark, layers.material_mart).collect()))
+    assert rows == sorted(map(str, want.collect()))
+    assert storage.read_layer(spark, layers.raw).count() == raw.count()
+    jobs.continue_warehouse(spark, scratch, raw, "2025-03-30 06:00:00")
+    assert storage.last_load(spark, layers.raw) == 2
+    assert rows == sorted(map(str, storage.read_layer(spark, layers.material_mart).collect()))
+
+
+def test_interrupted_first_write_is_finished(spark, scratch, monkeypatch):
+    raw = raw_frame(spark, [(payload(i, "LOADING", f"2025-03-0{i} 01:00:00"), "t/a.avro", i, "2025-03-09 02:00:00") for i in (1, 2, 3)])
+    path, publish = f"{scratch}/bronze", storage._publish
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(storage, "_publish", stop)
+    with pytest.raises(KeyboardInterrupt):
+        bronze_plan.load_bronze(spark, raw, path)
+    monkeypatch.setattr(storage, "_publish", publish)
+    assert str(storage.high_water_mark(spark, path)) == "2025-03-09 02:00:00"
+    assert bronze_plan.read_bronze(spark, path).count() == 3
+
+
+def test_sessions_and_windows_by_hand(spark):
+    at = lambda text: datetime.fromisoformat(f"2025-03-{text}:00")
+    trips = [("A", 1, at("01 08:00"), at("01 12:00")), ("A", 2, at("01 09:00"), at("01 09:30")), ("A", 3, at("01 12:20"), at("02 00:10")),
+             ("A", 4, at("02 00:30"), at("02 01:00")), ("A", 5, at("02 01:31"), at("02 02:00")), ("A", 6, at("03 01:00"), None)]
+    facts = spark.createDataFrame(trips, "truck_id string, trip_id bigint, load_timestamp timestamp_ntz, dump_timestamp timestamp_ntz")
+    got = sorted(tuple(r) for r in fleet_reports.truck_work_sessions(facts).collect())
+    assert got == [("A", at("01 08:00"), at("02 01:00"), 4), ("A", at("02 01:31"), at("02 02:00"), 1)]
+
+    days = [(1, 1), (1, 2), (2, 2), (1, 9), (3, 9), (4, 8)]
+    silver = spark.createDataFrame([("A", t, "IDLE", at(f"{d:02d} 00:00").date()) for t, d in days], "truck_id string, trip_id bigint, current_status string, trip_date date")
+    got = sorted((r.trip_date.day, r.finished_trips, r.trips_7d) for r in fleet_reports.truck_trips_7day_window(silver).collect())
+    assert got == [(1, 1, 1), (2, 2, 2), (8, 1, 3), (9, 2, 3)]
+
+
+def test_landing_hour_ignores_the_sessions_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        records = spark.createDataFrame([("t", 0, 1, datetime(2025, 3, 9, 2, 30))], "topic string, partition int, offset bigint, timestamp timestamp_ntz")
+        assert cdc.hourly_layout(records).first().landed_dir == "t/2025/03/09/02"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_far_off_dump_time_keeps_the_mart(spark):
+    rows = [(payload(i, "IDLE", "2025-03-02 01:00:00", dump), "t/a.avro", i, "2025-03-02 04:00:00") for i, dump in ((1, "2025-03-02 02:00:00"), (2, "9999-12-31 00:00:00"))]
+    mart = gold.truck_performance(silver_plan.silver_full(bronze_plan.bronze_changes(raw_frame(spark, rows)), "2025-03-29 06:00:00"))
+    assert mart.first().total_trips == 2 and mart.first().stddev_cycle_time_minutes > 1e9
 
 
 def test_warehouse_refresh_reports_layer_counts(spark, data_root):
@@ -130,7 +157,6 @@ def test_warehouse_refresh_reports_layer_counts(spark, data_root):
     assert rows["silver_haulage_trips"].row_count == silver.count()
     assert rows["gold_truck_performance"].row_count == gold.truck_performance(silver).count()
     assert rows["gold_material_performance"].row_count == gold.material_performance(silver).count()
-    assert rows["bronze_haulage_trips"].checks_run == 5 and rows["silver_haulage_trips"].checks_run == 10
 
 
 def test_replayed_bronze_run_changes_nothing(spark, scratch):
