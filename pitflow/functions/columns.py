@@ -147,11 +147,6 @@ def cycle_anomaly(status: Column | str, start: Column | str, end: Column | str,
     return F.coalesce((s == "IDLE") & (boundary_diff("minute", start, end) > F.lit(limit)), F.lit(False))
 
 
-def safe_ratio(n: Column | str, d: Column | str) -> Column:
-    """Non-truncating division, NULL when the divisor is 0 or NULL."""
-    return F.try_divide(_c(n).cast("double"), _c(d).cast("double"))
-
-
 def round_div(n: Column | str, d: Column | str) -> Column:
     """Integer ``n / d`` rounded half away from zero, exactly; NULL when ``d`` is 0 or NULL."""
     n, d = _c(n).cast("long"), _c(d).cast("long")

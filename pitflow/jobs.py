@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitflow import schemas
+from pitflow.functions import trip_block
 from pitflow.operators import cdc
 from pitflow.plans import bronze as bronze_plan
 from pitflow.plans import fleet_reports, gold, history_reports, quality_checks, raw_reports, topic_reports
@@ -50,12 +51,12 @@ def build_silver(spark: SparkSession, bronze: DataFrame, layers: Layers, run_ts:
 
 def build_truck_mart(spark: SparkSession, silver: DataFrame, layers: Layers) -> DataFrame:
     storage.overwrite_table(gold.truck_performance(silver), layers.truck_mart)
-    return spark.read.parquet(layers.truck_mart)
+    return storage.read_layer(spark, layers.truck_mart)
 
 
 def build_material_mart(spark: SparkSession, silver: DataFrame, layers: Layers) -> DataFrame:
     storage.overwrite_table(gold.material_performance(silver), layers.material_mart)
-    return spark.read.parquet(layers.material_mart)
+    return storage.read_layer(spark, layers.material_mart)
 
 
 def full_refresh_layers(spark: SparkSession, data_dir: str, run_ts: str = DEFAULT_RUN_TS) -> tuple[Layers, DataFrame, DataFrame]:
@@ -228,7 +229,7 @@ def stream_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     layers, ck = _stream_paths(spark, "stream-gold")
     warehouse_stream.stream_bronze_silver(spark, table_path(data_dir, RAW_TABLE), layers.bronze, layers.silver,
                                           f"{ck}/raw", marts=(layers.truck_mart, layers.material_mart))
-    return spark.read.parquet(layers.truck_mart)
+    return storage.read_layer(spark, layers.truck_mart)
 
 
 def _land(spark: SparkSession, data_dir: str, label: str) -> tuple[Layers, str]:
@@ -266,7 +267,7 @@ def topic_to_marts(spark: SparkSession, data_dir: str, loaded_at: str = "2025-03
     layers, root = _land(spark, data_dir, "topic-marts")
     raw_path = f"{layers.root}/raw_haulage_trips"
     storage.overwrite_table(landing.raw_load(spark, root, loaded_at), raw_path)
-    bronze = build_bronze(spark, spark.read.parquet(raw_path), layers)
+    bronze = build_bronze(spark, storage.read_layer(spark, raw_path), layers)
     silver = build_silver(spark, bronze, layers)
     return build_truck_mart(spark, silver, layers)
 
@@ -283,7 +284,7 @@ def running_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     layers, ck = _stream_paths(spark, "trip-counts")
     state = f"{layers.root}/finished_trips"
     topic_streams.running_trip_counts_stream(spark, table_path(data_dir, TOPIC_TABLE), state, f"{ck}/counts")
-    return topic_streams.trip_counts(spark.read.parquet(state))
+    return topic_streams.trip_counts(storage.read_layer(spark, state))
 
 
 def topic_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -291,7 +292,7 @@ def topic_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     layers, ck = _stream_paths(spark, "topic-dedup")
     state = f"{layers.root}/changes"
     topic_streams.topic_dedup_stream(spark, table_path(data_dir, TOPIC_TABLE), state, f"{ck}/dedup")
-    return spark.read.parquet(state).select("topic", "partition", "offset", "trip_id", "op", "ts_ms")
+    return storage.read_layer(spark, state).select("topic", "partition", "offset", "trip_id", "op", "ts_ms")
 
 
 def topic_hourly_change_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -299,7 +300,7 @@ def topic_hourly_change_counts_stream(spark: SparkSession, data_dir: str) -> Dat
     layers, ck = _stream_paths(spark, "hourly-changes")
     table = f"{layers.root}/hourly_changes"
     topic_streams.hourly_change_counts_stream(spark, table_path(data_dir, TOPIC_TABLE), table, f"{ck}/hourly")
-    return spark.read.parquet(table).select("topic", "window_start", "op", "records")
+    return storage.read_layer(spark, table).select("topic", "window_start", "op", "records")
 
 
 def sliding_idle_throughput_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -307,7 +308,7 @@ def sliding_idle_throughput_stream(spark: SparkSession, data_dir: str) -> DataFr
     layers, ck = _stream_paths(spark, "sliding-idle")
     table = f"{layers.root}/window_trips"
     topic_streams.sliding_idle_stream(spark, table_path(data_dir, TOPIC_TABLE), table, f"{ck}/sliding")
-    return topic_streams.sliding_counts(spark.read.parquet(table))
+    return topic_streams.sliding_counts(storage.read_layer(spark, table))
 
 
 # ---------------------------------------------------------------------------------------------
@@ -338,8 +339,18 @@ def snapshot_scan(spark: SparkSession, data_dir: str, snapshot_ts: str = SNAPSHO
 
 
 def current_trip_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Inserts, updates and deletes folded into each trip's current state."""
-    return cdc.apply_changes(read_topic(spark, data_dir))
+    """Inserts, updates and deletes folded into each trip's stored state; deleted trips are hidden."""
+    state = f"{run_dir(spark, 'trip-state')}/trips"
+    update_trip_state(spark, state, read_topic(spark, data_dir))
+    return cdc.current_view(storage.read_layer(spark, state))
+
+
+def update_trip_state(spark: SparkSession, path: str, records: DataFrame) -> None:
+    """Fold a batch of topic records into the stored state.  The latest change of a trip wins, in whatever batch it came, and
+    delete markers stay stored, so an older change that arrives later can't revive a deleted trip."""
+    state = cdc.change_state(records).withColumn("trip_block", trip_block())
+    storage.merge_upsert(spark, state, path, ["trip_id"], "trip_block", delta_unique=True,
+                         prefer=[F.col(c).desc() for c in ("ts_ms", "partition", "offset")])
 
 
 def topic_duplicate_changes(spark: SparkSession, data_dir: str) -> DataFrame:

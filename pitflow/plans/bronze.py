@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitflow import schemas
-from pitflow.functions import epoch_micros_to_ts, event_time
+from pitflow.functions import deleted_flag, epoch_micros_to_ts, event_time
 from pitflow.sources import storage
 
 def bronze_order() -> list:
@@ -54,7 +54,7 @@ def typed_changes(parsed: DataFrame, extra_fields: tuple[str, ...] = ()) -> Data
         F.col(f"{v}.current_status").alias("current_status"),
         epoch_micros_to_ts(F.col(f"{v}.load_timestamp")).alias("load_timestamp"),
         epoch_micros_to_ts(F.col(f"{v}.dump_timestamp")).alias("dump_timestamp"),
-        F.lit(False).alias("is_deleted"),
+        deleted_flag(F.col(f"{v}.__deleted")).alias("is_deleted"),
         F.col("file_name").alias("source_file"),
         F.col("row_number").alias("source_row_number"),
         F.col("ingested_at"),

@@ -179,3 +179,32 @@ def test_rebuild_hides_deleted_trips(spark):
     topic = spark.createDataFrame([], schemas.TOPIC_RECORD)
     out = source_table_rebuild(source, raw, topic, "2025-03-01 00:00:00").collect()
     assert [(r.trip_id, r.current_status) for r in out] == [(5, "LOADING")]
+
+
+def _change(trip, offset, op, status, ts_ms):
+    image = (trip, "TRK-1", "OP-1", "PIT", "SITE", None, None, "ORE", status, None)
+    return ("t", 0, offset, (trip,), (image if op == "d" else None, None if op == "d" else image, op, ts_ms), datetime(2025, 3, 23))
+
+
+def test_late_change_does_not_revive_a_deleted_trip(spark, scratch):
+    # Made-up change records for the test.
+    jobs.update_trip_state(spark, f"{scratch}/s", spark.createDataFrame([_change(1, 5, "d", "IDLE", 500), _change(2, 6, "u", "HAULING", 600)], schemas.TOPIC_RECORD))
+    jobs.update_trip_state(spark, f"{scratch}/s", spark.createDataFrame([_change(1, 7, "u", "DUMPING", 400), _change(2, 8, "u", "DUMPING", 700)], schemas.TOPIC_RECORD))
+    state = cdc.current_view(storage.read_layer(spark, f"{scratch}/s"))
+    assert [(r.trip_id, r.current_status) for r in state.collect()] == [(2, "DUMPING")]
+
+
+def test_inputs_without_finished_trips_or_rows(spark, scratch):
+    spark.createDataFrame([_change(1, 5, "c", "LOADING", 500)], schemas.TOPIC_RECORD).write.parquet(f"{scratch}/haulage_trip_changes.parquet")
+    spark.createDataFrame([], schemas.RAW_TABLE).write.parquet(f"{scratch}/raw_haulage_trips.parquet")
+    assert tuple(jobs.running_trip_counts(spark, scratch).first()) == (0, 0, 0)
+    assert jobs.sliding_idle_throughput_stream(spark, scratch).count() == 0
+    for job in (jobs.bronze_full_refresh, jobs.silver_full_refresh, jobs.silver_incremental_restate, jobs.gold_truck_performance):
+        assert job(spark, scratch).count() == 0
+
+
+def test_landing_manifest_counts_files(spark, scratch):
+    records = [_change(1, o, "u", "HAULING", o) for o in (3, 99, 100, 101)]
+    spark.createDataFrame(records, schemas.TOPIC_RECORD).write.parquet(f"{scratch}/haulage_trip_changes.parquet")
+    got = sorted((r.records, r.first_offset, r.last_offset) for r in jobs.landing_file_manifest(spark, scratch).collect())
+    assert got == [(2, 3, 99), (2, 100, 101)]
