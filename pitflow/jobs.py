@@ -287,6 +287,14 @@ def running_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_streams.trip_counts(storage.read_layer(spark, state))
 
 
+def change_stream(spark: SparkSession, data_dir: str, topics: tuple[str, ...] = ("site00.fleet.haulage_trips",)) -> DataFrame:
+    """The records of the chosen sites' change topics, streamed into a table."""
+    layers, ck = _stream_paths(spark, "change-stream")
+    table = f"{layers.root}/changes"
+    topic_streams.change_stream(spark, table_path(data_dir, TOPIC_TABLE), table, f"{ck}/changes", topics)
+    return storage.read_layer(spark, table)
+
+
 def topic_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic stream without redelivered copies (first copy of each change kept)."""
     layers, ck = _stream_paths(spark, "topic-dedup")
@@ -508,6 +516,11 @@ def cycle_time_histogram(spark, data_dir):
     return fleet_reports.cycle_time_histogram(silver_frame(spark, data_dir))
 
 
+def truck_daily_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each day every truck was under way with a load."""
+    return fleet_reports.truck_daily_utilisation(history_reports.finished_trip_facts(silver_frame(spark, data_dir)))
+
+
 def truck_work_sessions(spark, data_dir):
     """Each truck's finished trips grouped into work sessions split by gaps over 30 minutes."""
     facts = history_reports.finished_trip_facts(silver_frame(spark, data_dir))

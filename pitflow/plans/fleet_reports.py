@@ -139,3 +139,18 @@ def truck_work_sessions(facts: DataFrame, gap_minutes: int = 30) -> DataFrame:
     session = F.sum((F.col("part") > 0).cast("int")).over(Window.partitionBy("truck_id").orderBy("day", "part"))
     return parts.withColumn("session", session).groupBy("truck_id", "session").agg(
         F.min("first_load").alias("session_start"), F.max("last_dump").alias("session_end"), F.sum("trips").alias("trips")).drop("session")
+
+
+def truck_daily_utilisation(facts: DataFrame) -> DataFrame:
+    """How much of each day every truck was under way with a load; time that several trips cover counts once."""
+    midnight = lambda day: F.col(day).cast("timestamp_ntz")
+    trips = facts.filter(F.col("dump_timestamp") > F.col("load_timestamp")).select(
+        "truck_id", "load_timestamp", "dump_timestamp",
+        F.explode(F.sequence(F.to_date("load_timestamp"), F.to_date("dump_timestamp"))).alias("busy_date")).withColumn("next_date", F.date_add("busy_date", 1))
+    parts = trips.select("truck_id", "busy_date", ts_to_epoch_micros(F.greatest("load_timestamp", midnight("busy_date"))).alias("start"),
+                         ts_to_epoch_micros(F.least("dump_timestamp", midnight("next_date"))).alias("end")).filter("end > start")
+    earlier = Window.partitionBy("truck_id", "busy_date").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    new = F.greatest(F.lit(0), F.col("end") - F.greatest("start", F.max("end").over(earlier)))
+    days = parts.withColumn("new", new).groupBy("truck_id", "busy_date").agg(
+        F.count(F.lit(1)).alias("trips"), floor_div(F.sum("new"), F.lit(1_000_000)).cast("bigint").alias("busy_seconds"))
+    return days.withColumn("utilisation_pct", round_ratio(F.col("busy_seconds") * 100, F.lit(86_400)))

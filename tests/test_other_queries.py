@@ -18,6 +18,7 @@ from pitflow.plans import silver as silver_plan
 from pitflow.plans.topic_reports import source_table_rebuild
 from pitflow.sources import storage
 from pitflow.sources.tables import read_raw
+from pitflow.streaming import topic_streams
 
 from helpers import payload, raw_frame
 
@@ -126,6 +127,9 @@ def test_sessions_and_windows_by_hand(spark):
     got = sorted(tuple(r) for r in fleet_reports.truck_work_sessions(facts).collect())
     assert got == [("A", at("01 08:00"), at("02 01:00"), 4), ("A", at("02 01:31"), at("02 02:00"), 1)]
 
+    used = sorted(tuple(r) for r in fleet_reports.truck_daily_utilisation(facts).collect())
+    assert used == [("A", at("01 00:00").date(), 3, 14_400 + 42_000, 65.28), ("A", at("02 00:00").date(), 3, 600 + 1800 + 1740, 4.79)]
+
     days = [(1, 1), (1, 2), (2, 2), (1, 9), (3, 9), (4, 8)]
     silver = spark.createDataFrame([("A", t, "IDLE", at(f"{d:02d} 00:00").date()) for t, d in days], "truck_id string, trip_id bigint, current_status string, trip_date date")
     got = sorted((r.trip_date.day, r.finished_trips, r.trips_7d) for r in fleet_reports.truck_trips_7day_window(silver).collect())
@@ -208,3 +212,11 @@ def test_landing_manifest_counts_files(spark, scratch):
     spark.createDataFrame(records, schemas.TOPIC_RECORD).write.parquet(f"{scratch}/haulage_trip_changes.parquet")
     got = sorted((r.records, r.first_offset, r.last_offset) for r in jobs.landing_file_manifest(spark, scratch).collect())
     assert got == [(2, 3, 99), (2, 100, 101)]
+
+
+def test_change_stream_resumes(spark, scratch):
+    inbox, table, ck = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck"
+    for offset in (1, 2):
+        spark.createDataFrame([_change(1, offset, "u", "IDLE", 5), ("T", *_change(1, offset, "u", "IDLE", 5)[1:])], schemas.TOPIC_RECORD).write.mode("append").parquet(inbox)
+        topic_streams.change_stream(spark, inbox, table, ck, ["t", "t", "none"])
+    assert sorted((r.topic, r.offset, r.op) for r in storage.read_layer(spark, table).collect()) == [("t", 1, "u"), ("t", 2, "u")]
