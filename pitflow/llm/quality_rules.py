@@ -46,7 +46,8 @@ RULES = (
     Rule("few_words", lambda m: m.n_words < 50),
     Rule("repeated_windows", lambda m: 100 * m.n_repeat_words > 50 * m.n_words),
     Rule("symbols", lambda m: 100 * m.n_symbols > 20 * m.n_words),
-    Rule("repeated_lines", lambda m: 100 * m.n_dup_lines > 30 * m.n_lines),
+    # One or two repeats say nothing about a text of a few lines.
+    Rule("repeated_lines", lambda m: (m.n_dup_lines > 2) & (100 * m.n_dup_lines > 30 * m.n_lines)),
     Rule("short_words", lambda m: m.word_chars < 2 * m.n_words),
     Rule("long_words", lambda m: m.word_chars > 15 * m.n_words),
 )
