@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from pitflow.session import run_dir
 
 
-def written(df: DataFrame, label: str) -> DataFrame:
+def written(df: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """Write ``df`` as Parquet in a new shared folder and return it read back.
 
     This cuts the lineage: what is read later survives lost executors and is never computed twice.
     """
     path = run_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -21,12 +21,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitflow.llm.shared_tables import written
-from pitflow.llm.word_bpe import KNOWN_WORDS, Recent
+from pitflow.llm.word_bpe import Recent
 from pitflow.llm.words import mix
 
 #: How the vocabulary's texts were split before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 TEXTS_AT_ONCE = 500
+#: Parts of texts whose ids stay known, some 100 MB in each Python process.
+KNOWN_PARTS = 500_000
 ROUNDS = 6
 #: Two zero bytes follow every record.
 RECORD_END = "\0\0"
@@ -44,7 +46,7 @@ class RankTokens:
         if self.end >= 1 << 16:
             raise ValueError("token ids must fit into 16 bits")
         self._encode = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens={}).encode_ordinary
-        self._known = Recent(KNOWN_WORDS)
+        self._known = Recent(KNOWN_PARTS)
         self._mixed_spaces = re.compile(r" \s|\s ")
 
     def encode(self, texts: list[str]) -> np.ndarray:
@@ -130,7 +132,7 @@ def _slot(number: Column, size: int, key: int) -> Column:
 
 def write_shards(sequences: DataFrame, path: str, key: int, shard_records: int) -> int:
     """Write packed sequences in the key's order under ``path``, one file for each run of ``shard_records`` slots; returns how many there are."""
-    sequences = written(sequences, "packed-sequences")
+    sequences = written(sequences, "packed-sequences", compression="zstd")
     counts = sequences.groupBy("part").count().orderBy("part").collect()  # a row for each task that packed
     starts = np.cumsum([0, *(n for _, n in counts)]).tolist()
     first = sequences.sparkSession.createDataFrame([(part, start) for (part, _), start in zip(counts, starts)], "part bigint, first bigint")
@@ -164,4 +166,5 @@ def read_shards(spark: SparkSession, path: str, length: int, shard_records: int,
     if "shard" not in files.columns:  # nothing was written
         files = files.withColumn("shard", F.lit(0))
     chosen = files.filter(F.col("shard") >= first_slot // shard_records).select("path", F.col("shard").cast("bigint"))
-    return chosen.repartition("shard").mapInArrow(records, "slot bigint, ids binary")
+    # As many tasks as shards: their names are few bytes, which must not count as their size.
+    return chosen.repartition(max(1, chosen.count()), "shard").mapInArrow(records, "slot bigint, ids binary")
