@@ -1,157 +1,138 @@
-"""Text quality by perplexity under a character model trained on trusted texts.
+"""Text quality by perplexity under a word model trained on trusted texts.
 
-The model is an interpolated, modified Kneser-Ney 4-gram model over 64 classes of characters.  Counts, discounts and
-probabilities are grouped sums and joins over tables of n-grams, which can never outgrow 64**4 rows; that bound is what
-lets every task hold the finished model.  Documents far outside the usual perplexity of their language are rejected.
+The model is an interpolated, modified Kneser-Ney model of words and pairs of neighbouring words.  It grows with the texts, so it
+stays a distributed table: each n-gram has one number, and a text's log probability is the sum of the numbers of its n-grams, plus a constant
+for each word.  N-grams that the model lacks add nothing, so one join scores all documents.  Trusted documents that the model hasn't
+seen show which perplexity is usual in a language.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitflow.llm.shared_tables import written
-from pitflow.llm.words import text_blocks
+from pitflow.llm.words import TextBlock, text_blocks
 
-ORDER, CLASS_BITS = 4, 6
-#: A document may lie so many interquartile ranges outside the quartiles of its language's trusted documents.
+#: Stands before the first and after the last word of a text.
+EDGE = 1
+#: A document may lie so many interquartile ranges outside the quartiles of its language's held-out documents.
 FENCE = 10.0
+#: One in so many trusted documents is kept out of training.
+HELD_OUT = 5
+#: A language with fewer held-out documents is judged by those of all languages.
+LEAST_HELD_OUT = 30
 LEAST_DISCOUNT = 0.1
 #: Ids of trusted documents that are broadcast, about 100 MB.
 BROADCAST_IDS = 5_000_000
 
 
-def _class_table() -> np.ndarray:
-    """Character classes of ASCII: white space, each letter by case, digits, and four kinds of signs."""
-    table = np.full(128, 57, dtype=np.uint32)
-    table[[9, 10, 11, 12, 13, 32]] = 0
-    for first, offset in (("a", 1), ("A", 27)):
-        table[ord(first) : ord(first) + 26] = np.arange(offset, offset + 26)
-    for signs, number in (("0123456789", 53), (".,;:", 54), ("!?", 55), ("'\"()-", 56)):
-        table[[ord(s) for s in signs]] = number
-    return table
+def _pairs(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All pairs of neighbouring words, edges included: the text each is in, and hashes of its first and second word."""
+    words, at = block.word_hashes(), np.arange(len(block.starts)) + block.text_of
+    text_of = np.repeat(np.arange(block.n_texts), np.diff(block.word_at) + 1)
+    first, second = np.full((2, len(text_of)), EDGE, dtype=np.uint64)
+    first[at + 1] = second[at] = words
+    return text_of, first, second
 
 
-_CLASSES = _class_table()
+def _pair_number(first: Column, second: Column) -> Column:
+    """The number of a pair of words as an n-gram, as in ``_text_grams``."""
+    return F.shiftleft(first, 1).bitwiseOR(F.shiftrightunsigned(first, 63)).bitwiseXOR(second)
 
 
-def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
-    """Blocks of texts as numbers of all 4-grams, the text each is in, and how many texts there are."""
-    for block in text_blocks(texts):
-        points = np.frombuffer(block.data.tobytes().decode("utf-8").encode("utf-32-le"), dtype="<u4")
-        classes = np.where(points < 128, _CLASSES[np.minimum(points, 127)], 58 + points % 6).astype(np.uint32)
-        text_of = np.repeat(np.arange(block.n_texts), block.count_bytes((block.data & 0xC0) != 0x80))
-        n = max(0, len(classes) - ORDER + 1)
-        grams = np.zeros(n, dtype=np.uint32)
-        for i in range(ORDER):
-            grams = grams << CLASS_BITS | classes[i : i + n]
-        whole = text_of[:n] == text_of[ORDER - 1 :][:n]
-        yield grams[whole], text_of[:n][whole], block.n_texts
-
-
-def count_grams(texts: DataFrame) -> DataFrame:
-    """How often each 4-gram occurs in the whole texts of a one-column table: (gram, n)."""
+def count_pairs(texts: DataFrame) -> DataFrame:
+    """How often each pair of neighbouring words occurs in a one-column table of texts: (first, second, n)."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for grams, _, _ in _grams(batch.column(0)):
-                found, counts = np.unique(grams, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), pa.array(counts.astype(np.int64))], names=["gram", "n"])
+            for block in text_blocks(batch.column(0)):
+                _, first, second = _pairs(block)
+                worded = (first != EDGE) | (second != EDGE)
+                columns = [pa.array(x[worded].view(np.int64)) for x in (first, second)]
+                yield pa.RecordBatch.from_arrays(columns, names=["first", "second"])
 
-    return texts.mapInArrow(counted, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(counted, "first bigint, second bigint").groupBy("first", "second").agg(F.count("*").alias("n"))
 
 
-def _discounts(grams: DataFrame) -> list[float]:
+def _discount(grams: DataFrame) -> Column:
     """How much to take off counts of one, two, and three or more, from how many n-grams have counts one to four.
 
-    Never less than LEAST_DISCOUNT, and 0.5 where there are no such counts, so that every unseen character keeps some chance.
+    Never less than LEAST_DISCOUNT, and 0.5 where there are no such counts, so that every unseen word keeps some chance.
     """
     n1, n2, n3, n4 = grams.agg(*(F.count_if(F.col("n") == i) for i in (1, 2, 3, 4))).first()
     y = n1 / (n1 + 2 * n2) if n1 else 0.0
-    return [min(i, max(LEAST_DISCOUNT, i - (i + 1) * y * more / n)) if n1 and n else 0.5 for i, n, more in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
+    d1, d2, d3 = (min(i, max(LEAST_DISCOUNT, i - (i + 1) * y * more / n)) if n1 and n else 0.5 for i, n, more in ((1, n1, n2), (2, n2, n3), (3, n3, n4)))
+    return F.when(F.col("n") == 1, d1).when(F.col("n") == 2, d2).otherwise(d3)
 
 
-def train(trusted: DataFrame) -> DataFrame:
-    """A Kneser-Ney model of the trusted texts: (size, gram, p, rest) for all n-grams seen, of sizes 0 to 4.
+def train(trusted: DataFrame) -> tuple[DataFrame, float]:
+    """A Kneser-Ney model of the trusted texts: (gram, bits) for each word and pair seen, and the log2 probability of an unseen word.
 
-    p is the probability of the last character after those before it; rest is the weight of the next shorter context where
-    the n-gram is itself a context.  Shorter n-grams count by how many characters they follow, not by how often they occur.
+    A pair's bits are what its having been seen adds to the log probability of its second word.  A word's bits are what it adds to its own,
+    by how many different words it follows, and what it leaves to the next word for pairs that weren't seen.
+    """
+    pairs = written(count_pairs(trusted), "pair-counts")
+    pairs = pairs.withColumn("discount", _discount(pairs))
+    before = pairs.groupBy(F.col("first").alias("word")).agg(F.sum("n").alias("total"), F.sum("discount").alias("owed"))
+    words = written(pairs.groupBy(F.col("second").alias("word")).agg(F.count("*").alias("n")).join(before, "word"), "word-counts")
+    words = words.withColumn("discount", _discount(words))
+    n_words, kinds, owed = words.agg(F.count("*"), F.sum("n"), F.sum("discount")).first()
+    unseen = owed / kinds / (n_words + 1) if kinds else 1.0
+    words = words.withColumn("p", (F.col("n") - F.col("discount")) / F.lit(kinds or 1) + F.lit(unseen))
+
+    seconds = words.select(F.col("word").alias("second"), "p")
+    firsts = words.select(F.col("word").alias("first"), "owed")
+    gain = F.log2(1 + (F.col("n") - F.col("discount")) / (F.col("owed") * F.col("p")))
+    of_pairs = pairs.select("first", "second", "n", "discount").join(firsts, "first").join(seconds, "second").select(_pair_number(F.col("first"), F.col("second")).alias("gram"), gain.alias("bits"))
+    of_words = words.select(F.col("word").alias("gram"), F.log2(F.col("p") / F.lit(unseen) * F.col("owed") / F.col("total")).alias("bits"))
+    return written(of_words.union(of_pairs), "word-model"), float(np.log2(unseen))
+
+
+def _text_grams(docs: DataFrame) -> DataFrame:
+    """Each document's words and pairs with their counts: (row, id, lang, n_words, n_pairs, gram, n); n_pairs counts different pairs.
+
+    Every document has at least one row.
+    """
+    kept = ["row", "id", "lang"]
+    schema = T.StructType([*(docs.schema[c] for c in kept), *(T.StructField(c, T.IntegerType()) for c in ("n_words", "n_pairs")), T.StructField("gram", T.LongType()), T.StructField("n", T.IntegerType())])
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = 0
+            for block in text_blocks(batch.column("text")):
+                text_of, first, second = _pairs(block)
+                found = []
+                for grams in (second, (first << np.uint64(1) | first >> np.uint64(63)) ^ second):
+                    order = np.lexsort((grams, text_of))
+                    grams, of = grams[order], text_of[order]
+                    new = np.flatnonzero(np.r_[True, (grams[1:] != grams[:-1]) | (of[1:] != of[:-1])])
+                    found.append((of[new], grams[new], np.diff(new, append=len(grams))))
+                n_pairs = np.bincount(found[1][0], minlength=block.n_texts)
+                of, grams, counts = map(np.concatenate, zip(*found))
+                columns = [batch.column(c).take(pa.array(at + of)) for c in kept]
+                columns += [pa.array(x.astype(np.int32)) for x in (np.diff(block.word_at)[of], n_pairs[of])]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(grams.view(np.int64)), pa.array(counts.astype(np.int32))], names=schema.names)
+                at += block.n_texts
+
+    return docs.select(*kept, "text").mapInArrow(counted, schema)
+
+
+def perplexities(docs: DataFrame, model: DataFrame, unseen: float) -> DataFrame:
+    """Perplexity per word of each row of ``docs`` (id, lang, text) under a model from ``train``: (id, lang, perplexity, variety).
+
+    variety is the share of different pairs among all pairs of neighbouring words.  Both are null for texts without words.
     """
-    tables = {ORDER: written(count_grams(trusted), "gram-counts")}
-    for size in range(ORDER - 1, 0, -1):
-        shorter = F.col("gram").bitwiseAND(F.lit((1 << CLASS_BITS * size) - 1))
-        tables[size] = written(tables[size + 1].groupBy(shorter.alias("gram")).agg(F.count("*").alias("n")), "gram-counts")
-
-    model = trusted.sparkSession.createDataFrame([(0, 0, 2.0**-CLASS_BITS)], "size int, gram bigint, p double")
-    lower = weights = None
-    for size in range(1, ORDER + 1):
-        d1, d2, d3 = _discounts(tables[size])
-        grams = tables[size].select("gram", "n", F.shiftright("gram", CLASS_BITS).alias("context"),
-                                    F.col("gram").bitwiseAND(F.lit((1 << CLASS_BITS * (size - 1)) - 1)).alias("shorter"),
-                                    F.when(F.col("n") == 1, d1).when(F.col("n") == 2, d2).otherwise(d3).alias("discount"))
-        contexts = grams.groupBy("context").agg(F.sum("n").alias("total"), (F.sum("discount") / F.sum("n")).alias("rest"))
-        if size == 1:
-            grams = grams.withColumn("lower_p", F.lit(2.0**-CLASS_BITS))
-        else:
-            grams = grams.join(lower.select(F.col("gram").alias("shorter"), F.col("p").alias("lower_p")), "shorter")
-        p = (F.col("n") - F.col("discount")) / F.col("total") + F.col("rest") * F.col("lower_p")
-        lower = written(grams.join(contexts, "context").select("gram", p.alias("p")), "gram-odds")
-        model = model.union(lower.select(F.lit(size), "gram", "p"))
-        rest = contexts.select(F.lit(size - 1).alias("size"), F.col("context").alias("gram"), "rest")
-        weights = rest if weights is None else weights.union(rest)
-    return model.join(weights, ["size", "gram"], "left")
-
-
-@dataclass
-class Scorer:
-    """A trained model's columns as arrays."""
-
-    size: np.ndarray
-    gram: np.ndarray
-    p: np.ndarray
-    rest: np.ndarray
-
-    @cached_property
-    def bits(self) -> np.ndarray:
-        """Log2 probability of every possible 4-gram, seen or not: 32 MB whatever the model was trained on, made once in each Python process."""
-        size, gram, classes = self.size, self.gram, 1 << CLASS_BITS
-        odds = np.full(1, 1 / classes, dtype=np.float32)
-        for n in range(1, ORDER + 1):
-            weight = np.ones(classes ** (n - 1), dtype=np.float32)
-            context = (size == n - 1) & ~np.isnan(self.rest)
-            weight[gram[context]] = self.rest[context]
-            shorter = odds.reshape(-1, classes) if n > 1 else np.full((1, classes), odds[0], dtype=np.float32)
-            odds = (weight.reshape(-1, len(shorter), 1) * shorter).reshape(-1)
-            odds[gram[size == n]] = self.p[size == n]
-        return np.log2(odds).astype(np.float16)
-
-    def score(self, texts: pa.Array) -> pa.Array:
-        """Perplexity per character of each text; null for texts of fewer than four characters."""
-        out = [np.zeros(0)]
-        for grams, text_of, n_texts in _grams(texts):
-            counts = np.bincount(text_of, minlength=n_texts)
-            total = np.bincount(text_of, weights=self.bits[grams], minlength=n_texts)
-            out.append(np.exp2(np.divide(-total, counts, out=np.full(n_texts, np.nan), where=counts > 0)))
-        return pa.array(np.concatenate(out), from_pandas=True)
-
-
-def perplexity(text: Column, model: Broadcast[Scorer]) -> Column:
-    """Perplexity of whole texts under a model from ``load``."""
-    return F.arrow_udf(lambda texts: model.value.score(texts), T.DoubleType()).asNondeterministic()(text)
-
-
-def load(model: DataFrame) -> Broadcast[Scorer]:
-    """Hand a trained model to every task: at most 64**4 n-grams and their contexts."""
-    table = model.select("size", "gram", F.col("p").cast("float"), F.col("rest").cast("float")).toArrow()
-    return model.sparkSession.sparkContext.broadcast(Scorer(*(table[c].to_numpy() for c in table.column_names)))
+    grams = _text_grams(docs.withColumn("row", F.monotonically_increasing_id()))
+    sums = grams.join(model, "gram", "left").groupBy("row", "id", "lang", "n_words", "n_pairs").agg(F.sum(F.col("n") * F.col("bits")).alias("bits"))
+    length = F.col("n_words") + 1
+    worded = lambda x: F.when(F.col("n_words") > 0, x)
+    return sums.select("id", "lang", worded(F.pow(F.lit(2.0), -F.lit(unseen) - F.coalesce("bits", F.lit(0.0)) / length)).alias("perplexity"), worded(F.col("n_pairs") / length).alias("variety"))
 
 
 def _chosen(rows: DataFrame, ids: DataFrame) -> DataFrame:
@@ -161,23 +142,22 @@ def _chosen(rows: DataFrame, ids: DataFrame) -> DataFrame:
 
 def judge_by_perplexity(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
                         fence: float = FENCE) -> DataFrame:
-    """Score all of ``docs`` with a model of those whose id is in the one column of ``trusted_ids``.
+    """Score all of ``docs`` with a model of those whose id is in the one column of ``trusted_ids``, but for one in HELD_OUT.
 
-    Returns one row for each row of ``docs``: (``id_col``, ``lang_col``, perplexity, low, high, kept).  low and high lie ``fence`` interquartile ranges outside
-    the quartiles of the language's trusted documents (on a log scale), or of all trusted documents where a language, null included, has none.
-    Null texts and texts of fewer than four characters have a null perplexity and aren't kept.  Without any trusted text all limits are null and nothing is kept.
+    Returns one row for each row of ``docs``: (``id_col``, ``lang_col``, perplexity, high, kept).  high lies ``fence`` interquartile ranges above
+    the upper quartile of the language's held-out documents (on a log scale), or of all held-out documents where a language, null included, has few.
+    There is no lower limit, as texts that the model was trained on, and copies of them, are rightly the least surprising.
+    Texts without words have a null perplexity and aren't kept.  Without any held-out text all limits are null and nothing is kept.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
     trusted = trusted_ids.select(F.col(trusted_ids.columns[0]).alias("id")).distinct()
-    model = load(train(_chosen(rows, trusted).select("text")))
-    scored = written(rows.select("id", "lang", perplexity(F.col("text"), model).alias("perplexity")), "perplexities")
+    held_out = F.pmod(F.xxhash64("id"), F.lit(HELD_OUT)) == 0
+    scored = written(perplexities(rows, *train(_chosen(rows, trusted.filter(~held_out)).select("text"))), "perplexities")
 
-    known = _chosen(scored, trusted).filter("perplexity is not null").withColumn("x", F.log2("perplexity"))
+    known = _chosen(scored, trusted.filter(held_out)).filter("perplexity is not null").withColumn("x", F.log2("perplexity"))
     quartiles = F.percentile_approx("x", [0.25, 0.75], 10_000)
-    low = lambda q: F.pow(F.lit(2.0), q[0] - fence * (q[1] - q[0]))
     high = lambda q: F.pow(F.lit(2.0), q[1] + fence * (q[1] - q[0]))
-    limits = written(known.groupBy(F.col("lang").alias("of")).agg(quartiles.alias("own")), "perplexity-limits")
+    limits = written(known.groupBy(F.col("lang").alias("of")).agg(quartiles.alias("own"), F.count("*").alias("n")).filter(F.col("n") >= LEAST_HELD_OUT), "perplexity-limits")
     overall = F.lit(known.agg(quartiles).first()[0]).cast("array<double>")
-    judged = scored.join(limits, F.col("lang").eqNullSafe(F.col("of")), "left").withColumn("q", F.coalesce(F.col("own"), overall))
-    kept = F.coalesce(F.col("perplexity").between(low(F.col("q")), high(F.col("q"))), F.lit(False))
-    return judged.select(F.col("id").alias(id_col), F.col("lang").alias(lang_col), "perplexity", low(F.col("q")).alias("low"), high(F.col("q")).alias("high"), kept.alias("kept"))
+    judged = scored.join(F.broadcast(limits), F.col("lang").eqNullSafe(F.col("of")), "left").withColumn("high", high(F.coalesce(F.col("own"), overall)))
+    return judged.select(F.col("id").alias(id_col), F.col("lang").alias(lang_col), "perplexity", "high", F.coalesce(F.col("perplexity") <= F.col("high"), F.lit(False)).alias("kept"))

@@ -3,70 +3,68 @@
 from __future__ import annotations
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from pitflow.llm import language_model as lm
 
 
-def classes(text):
-    def of(c):
-        if c in " \t\n\r\x0b\x0c":
-            return 0
-        if c.isascii() and c.isalpha():
-            return ord(c.lower()) - 96 + 26 * c.isupper()
-        for signs, number in (("0123456789", 53), (".,;:", 54), ("!?", 55), ("'\"()-", 56)):
-            if c in signs:
-                return number
-        return 57 if c.isascii() else 58 + ord(c) % 6
-
-    return tuple(map(of, text))
-
-
 class Plain:
-    """Interpolated modified Kneser-Ney over dictionaries, straight from its definition."""
+    """Interpolated modified Kneser-Ney over dictionaries of word pairs, straight from its definition."""
 
     def __init__(self, texts):
-        self.n = {4: Counter(s[i : i + 4] for s in map(classes, texts) for i in range(len(s) - 3))}
-        for k in (3, 2, 1):
-            self.n[k] = Counter(g[1:] for g in self.n[k + 1])
-        self.d = {k: self._discounts(Counter(self.n[k].values())) for k in self.n}
+        padded = [[None, *t.split(), None] for t in texts if t and t.split()]
+        self.n = Counter(pair for words in padded for pair in zip(words, words[1:]))
+        self.follows = Counter(b for _, b in self.n)
+        self.after = defaultdict(dict)
+        for (a, b), n in self.n.items():
+            self.after[a][b] = n
+        self.d2, self.d1 = (self._discounts(Counter(c.values())) for c in (self.n, self.follows))
 
     def _discounts(self, n):
         y = n[1] / (n[1] + 2 * n[2]) if n[1] else 0
         return [0] + [min(i, max(0.1, i - (i + 1) * y * n[i + 1] / n[i])) if n[1] and n[i] else 0.5 for i in (1, 2, 3)]
 
-    def p(self, gram):
-        k = len(gram)
-        if not k:
-            return 1 / 64
-        after = {g: c for g, c in self.n[k].items() if g[:-1] == gram[:-1]}
-        lower = self.p(gram[1:])
-        if not after:
-            return lower
-        d, total = self.d[k], sum(after.values())
-        count = after.get(gram, 0)
-        return (count - d[min(count, 3)]) / total + sum(d[min(c, 3)] for c in after.values()) / total * lower
+    def _p(self, counts, d, word, lower):
+        total, count = sum(counts.values()), counts.get(word, 0)
+        return (count - d[min(count, 3)]) / total + sum(d[min(c, 3)] for c in counts.values()) / total * lower
+
+    def p(self, a, b):
+        lower = self._p(self.follows, self.d1, b, 1 / (len(self.follows) + 1))
+        return self._p(self.after[a], self.d2, b, lower) if self.after.get(a) else lower
+
+    def perplexity(self, text):
+        words = [None, *text.split(), None]
+        return np.exp2(-np.mean([np.log2(self.p(a, b)) for a, b in zip(words, words[1:])]))
 
 
-def number(gram):
-    return sum(c << 6 * i for i, c in enumerate(reversed(gram)))
+def scores(spark, trained_on, texts):
+    model = lm.train(spark.createDataFrame([(t,) for t in trained_on], "text string"))
+    rows = spark.createDataFrame([(i, "en", t) for i, t in enumerate(texts)], "id bigint, lang string, text string")
+    return [r.perplexity for r in lm.perplexities(rows, *model).orderBy("id").collect()]
 
 
-def test_probabilities_match_the_definition(spark):
+def test_perplexities_match_the_definition(spark):
     rng = random.Random(1)
-    texts = ["".join(rng.choice("aab bcé.\n𝒳A") for _ in range(rng.randrange(60))) for _ in range(25)]
-    model = lm.load(lm.train(spark.createDataFrame([(t,) for t in [*texts, None, "", "ab"]], "text string"))).value
+    text = lambda words: " ".join(rng.choice(words) for _ in range(rng.randrange(1, 40)))
+    texts = [text(["a", "a", "b", "cé.", "слово", "𝒳A", "d", "e", "f"]) for _ in range(25)]
+    new = [text(["a", "b", "слово", "new", "newer"]) for _ in range(25)]
+    found = scores(spark, [*texts, None, "", " \n"], [*texts, *new, None, "", " \n"])
     plain = Plain(texts)
-    seen = list(plain.n[4])
-    for gram in seen + [tuple(rng.choice(classes("ab.Zq é")) for _ in range(4)) for _ in range(300)]:
-        assert model.bits[number(gram)] == pytest.approx(np.log2(plain.p(gram)), abs=0.01)
-    context = number(seen[0]) >> 6 << 6
-    assert np.exp2(model.bits[context : context + 64].astype(float)).sum() == pytest.approx(1, abs=0.01)
-    assert model.score(pa.array(["abc", None, ""])).null_count == 3
+    assert found[:50] == pytest.approx([plain.perplexity(t) for t in texts + new], rel=1e-6)
+    assert found[50:] == [None] * 3
+
+
+@pytest.mark.parametrize("words", [["the old", "miners dig", "deep holes", "at night", "near town"], ["старый дом", "стоит у", "тихой реки", "за лесом"]])
+def test_word_order_counts(spark, words):
+    rng = random.Random(3)
+    text = lambda: " ".join(rng.choice(words) for _ in range(40))
+    good = [text() for _ in range(20)]
+    shuffled = [" ".join(rng.sample(t.split(), len(t.split()))) for t in good]
+    found = scores(spark, [text() for _ in range(60)], good + shuffled)
+    assert max(found[:20]) < min(found[20:])
 
 
 def made_up(rng, good):
