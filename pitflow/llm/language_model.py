@@ -21,8 +21,11 @@ from pitflow.llm.words import TextBlock, text_blocks
 
 #: Stands before the first and after the last word of a text.
 EDGE = 1
-#: A document may lie so many interquartile ranges outside the quartiles of its language's held-out documents.
-FENCE = 10.0
+#: A document's perplexity may lie so many interquartile ranges above the upper quartile of its language's held-out documents (on a log scale),
+#: and its variety so many below the lower quartile.  Variety falls with length, so its limit is wider.
+FENCE, VARIETY_FENCE = 3.0, 10.0
+#: Variety is never held to more than this part of the lower quartile, as most short texts repeat no pair at all.
+MOST_VARIETY = 0.9
 #: One in so many trusted documents is kept out of training.
 HELD_OUT = 5
 #: A language with fewer held-out documents is judged by those of all languages.
@@ -141,12 +144,13 @@ def _chosen(rows: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def judge_by_perplexity(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-                        fence: float = FENCE) -> DataFrame:
+                        fence: float = FENCE, variety_fence: float = VARIETY_FENCE) -> DataFrame:
     """Score all of ``docs`` with a model of those whose id is in the one column of ``trusted_ids``, but for one in HELD_OUT.
 
-    Returns one row for each row of ``docs``: (``id_col``, ``lang_col``, perplexity, high, kept).  high lies ``fence`` interquartile ranges above
-    the upper quartile of the language's held-out documents (on a log scale), or of all held-out documents where a language, null included, has few.
-    There is no lower limit, as texts that the model was trained on, and copies of them, are rightly the least surprising.
+    Returns one row for each row of ``docs``: (``id_col``, ``lang_col``, perplexity, high, variety, least_variety, kept).  The limits high and least_variety
+    come from the quartiles of the language's held-out documents, or of all held-out documents where a language, null included, has few.
+    Perplexity has no lower limit, as texts that the model was trained on, and copies of them, are rightly the least surprising.
+    A common word repeated over and over has a usual perplexity; its variety gives it away.
     Texts without words have a null perplexity and aren't kept.  Without any held-out text all limits are null and nothing is kept.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
@@ -154,10 +158,14 @@ def judge_by_perplexity(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "
     held_out = F.pmod(F.xxhash64("id"), F.lit(HELD_OUT)) == 0
     scored = written(perplexities(rows, *train(_chosen(rows, trusted.filter(~held_out)).select("text"))), "perplexities")
 
-    known = _chosen(scored, trusted.filter(held_out)).filter("perplexity is not null").withColumn("x", F.log2("perplexity"))
-    quartiles = F.percentile_approx("x", [0.25, 0.75], 10_000)
-    high = lambda q: F.pow(F.lit(2.0), q[1] + fence * (q[1] - q[0]))
-    limits = written(known.groupBy(F.col("lang").alias("of")).agg(quartiles.alias("own"), F.count("*").alias("n")).filter(F.col("n") >= LEAST_HELD_OUT), "perplexity-limits")
-    overall = F.lit(known.agg(quartiles).first()[0]).cast("array<double>")
-    judged = scored.join(F.broadcast(limits), F.col("lang").eqNullSafe(F.col("of")), "left").withColumn("high", high(F.coalesce(F.col("own"), overall)))
-    return judged.select(F.col("id").alias(id_col), F.col("lang").alias(lang_col), "perplexity", "high", F.coalesce(F.col("perplexity") <= F.col("high"), F.lit(False)).alias("kept"))
+    known = _chosen(scored, trusted.filter(held_out)).filter("perplexity is not null")
+    quartiles = lambda x: F.percentile_approx(x, [0.25, 0.75], 10_000)
+    bits, variety = quartiles(F.log2("perplexity")), quartiles("variety")
+    limits = F.struct(F.pow(F.lit(2.0), bits[1] + fence * (bits[1] - bits[0])).alias("high"),
+                      F.least(variety[0] - variety_fence * (variety[1] - variety[0]), MOST_VARIETY * variety[0]).alias("least_variety"))
+    own = written(known.groupBy(F.col("lang").alias("of")).agg(limits.alias("own"), F.count("*").alias("n")).filter(F.col("n") >= LEAST_HELD_OUT), "perplexity-limits")
+    overall = known.agg(limits).first()[0]
+    limit = lambda name: F.coalesce(F.col("own")[name], F.lit(overall[name]).cast("double")).alias(name)
+    judged = scored.join(F.broadcast(own), F.col("lang").eqNullSafe(F.col("of")), "left").select("id", "lang", "perplexity", limit("high"), "variety", limit("least_variety"))
+    kept = F.coalesce((F.col("perplexity") <= F.col("high")) & (F.col("variety") >= F.col("least_variety")), F.lit(False))
+    return judged.select(F.col("id").alias(id_col), F.col("lang").alias(lang_col), "perplexity", "high", "variety", "least_variety", kept.alias("kept"))

@@ -84,3 +84,13 @@ def test_held_out_texts(spark, documents):
     assert right >= 118
     assert lm.judge_by_perplexity(docs, trusted.limit(0)).filter("kept").count() == 0
     assert lm.judge_by_perplexity(docs.limit(0), trusted).count() == 0
+
+
+def test_one_common_word_repeated_is_not_kept(spark, documents):
+    rng = random.Random(4)
+    good = [made_up(rng, good=True) for _ in range(200)]
+    docs = documents([*good, *(" ".join([word] * 150) for word in ("lo", "ta", "dan"))])
+    trusted = spark.createDataFrame([(i,) for i in range(150)], "doc_id bigint")
+    kept = {r.doc_id: r.kept for r in lm.judge_by_perplexity(docs, trusted).collect()}
+    assert not any(kept[i] for i in (200, 201, 202))
+    assert sum(kept[i] for i in range(150, 200)) >= 49
