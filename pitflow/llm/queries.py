@@ -53,12 +53,17 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document holds secrets.  A document stands for a repository, its source for the owner."""
+    """Where each document holds secrets, and how many of them are copied examples or specific to few owners.
+
+    A document stands for a repository, its source for the owner.
+    """
     found = secret_scan.secret_spans(_read(spark, data_dir, "documents"))
     base = F.filter("spans", lambda s: s["kind"].isin(*secret_scan.ALWAYS))
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
     joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
-    return found.select("doc_id", *map(count, secret_scan.ALWAYS), F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+    n_copied = F.size(F.filter("spans", lambda s: s["copied"])).cast("bigint")
+    return found.select("doc_id", *map(count, secret_scan.ALWAYS), F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"),
+                        n_copied.alias("n_copied"), (F.size("spans") - n_copied).alias("n_owner_specific"))
 
 
 def formatted_conversations(turns: DataFrame) -> DataFrame:
