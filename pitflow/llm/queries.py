@@ -77,12 +77,11 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
 
 
 def web_archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every page written to web archives and read back: its payload's size and digest, and what it revisits."""
+    """Every page written to web archives and read back: size and digest of the payload that was read, and what it revisits."""
     path = run_dir(spark, "web-archive")
     warc.write_warc(_read(spark, data_dir, "pages"), path)
-    records = warc.read_warc(spark, path, "record_type string, record_id string, payload_digest string, refers_to string, payload_bytes bigint")
-    return records.select(warc.page_id(F.col("record_id")).alias("page_id"), "payload_bytes", F.substring_index("payload_digest", ":", -1).alias("payload_digest"),
-                          "record_type", warc.page_id(F.col("refers_to")).alias("refers_to"))
+    records = warc.measured_payloads(warc.read_warc(spark, path, "record_type string, record_id string, payload_digest string, refers_to string, payload binary"))
+    return records.select(warc.page_id(F.col("record_id")).alias("page_id"), "payload_bytes", "payload_digest", "record_type", warc.page_id(F.col("refers_to")).alias("refers_to"))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -167,6 +167,22 @@ def read_warc(spark: SparkSession, path: str, columns: str = SCHEMA) -> DataFram
     return spark.read.format("warc").schema(columns).load(path)
 
 
+def measured_payloads(records: DataFrame) -> DataFrame:
+    """Size and SHA-1 of each record's payload, worked out from its bytes: (record_type, record_id, refers_to, payload_bytes, payload_digest).
+
+    ``records`` has the columns of ``read_warc``.  A revisit has the figures of the response that it refers to, or nulls if that is missing.
+    """
+    read = written(records.select("record_type", "record_id", "refers_to", F.col("payload_digest").alias("stated"), F.octet_length("payload").cast("bigint").alias("payload_bytes"),
+                                  base32_sha1(F.col("payload")).alias("payload_digest")), "payload-figures")
+    revisit, columns = F.col("record_type") == "revisit", ["record_type", "record_id", "refers_to", "payload_bytes", "payload_digest"]
+    # Records that repeat an id are told apart by the digest in their headers.
+    figures = F.min(F.struct("payload_bytes", "payload_digest")).alias("figures")
+    revisits = read.filter(revisit).select("record_type", "record_id", "refers_to", "stated")
+    responses = read.join(revisits.select(F.col("refers_to").alias("record_id"), "stated").distinct(), ["record_id", "stated"], "left_semi").filter(~revisit)
+    first = written(responses.groupBy(F.col("record_id").alias("refers_to"), "stated").agg(figures), "revisited-payloads")
+    return read.filter(~revisit).select(columns).union(revisits.join(first, ["refers_to", "stated"], "left").select(*columns[:3], "figures.*"))
+
+
 def page_id(urn: Column) -> Column:
     """The page id in a record id written by ``write_warc``."""
     return F.regexp_extract(urn, rf"^<{PAGE_URN}(-?\d+)>$", 1).try_cast("bigint")

@@ -39,6 +39,18 @@ def test_round_trip(spark, archive):
         assert r.payload == (None if first[r.page] else payload)
 
 
+def test_payloads_are_measured_by_their_bytes(spark, archive, scratch):
+    payloads = {p[0]: (p[2] or "").encode() for p in PAGES}
+    figures = lambda path: sorted((r.page, r.payload_bytes, "sha1:" + r.payload_digest) for r in warc.measured_payloads(warc.read_warc(spark, path)).withColumn("page", warc.page_id("record_id")).collect())
+    assert figures(archive) == sorted((p[0], len(payloads[p[0]]), digest(payloads[p[0]])) for p in PAGES)
+    # The same archive with one payload corrupted on purpose; its headers still state the old digest.
+    for i, file in enumerate(glob.glob(archive.removeprefix("file://") + "/*.gz")):
+        with gzip.open(f"{scratch}/{i}.warc.gz", "wb", compresslevel=1) as out:
+            out.write(gzip.open(file).read().replace(b"<p>same", b"<p>sane"))
+    payloads = {page: p.replace(b"same", b"sane") for page, p in payloads.items()}
+    assert figures(scratch) == sorted((p[0], len(payloads[p[0]]), digest(payloads[p[0]])) for p in PAGES)
+
+
 def test_filters_are_checked_on_headers(spark, archive):
     frame = warc.read_warc(spark, archive, "record_type string, target_uri string").filter("record_type = 'revisit' and target_uri in ('http://a/x', 'http://b')")
     assert "Filter (" not in frame._jdf.queryExecution().executedPlan().toString().replace("PushedFilters", "")
