@@ -11,6 +11,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitflow.llm.shared_tables import numbered
+
 WINDOW_WORDS = 10
 #: Anything but ASCII letters, digits and non-ASCII characters parts words.
 BREAKS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -83,6 +85,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """``docs`` without the documents that share a window with the benchmark.  Rows that share an id go or stay together."""
-    hit = contamination(docs, benchmark, id_col, text_col, **options).filter("n_hit > 0").select(F.col(id_col).alias("hit_id")).distinct()
-    return docs.join(hit, docs[id_col].eqNullSafe(hit["hit_id"]), "left_anti")
+    """``docs`` without the rows whose text shares a window with the benchmark.  Each row is judged on its own, whatever its id."""
+    rows = numbered(docs, "numbered-documents")
+    texts = rows.select("row", F.col("doc")[text_col].alias("text"))
+    hit = contamination(texts, benchmark, "row", "text", **options).filter("n_hit > 0").select("row")
+    return rows.join(hit, "row", "left_anti").select("doc.*")

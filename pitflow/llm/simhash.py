@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitflow.llm.components import connected_components
-from pitflow.llm.shared_tables import written
+from pitflow.llm.shared_tables import numbered, written
 
 SEED = 42
 BITS = 64
@@ -201,10 +201,13 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 4,
                            max_distance: int = 4) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, the one with the smallest id.
+    """``docs`` with one row of each near-duplicate group, the one with the smallest id, or any one if none has an id.
 
-    Rows that share an id are one document, of which one row stays; so are rows without an id.
+    Rows are told apart even if they share an id or have none, so different texts all stay.
     """
-    groups = near_duplicate_groups(docs, id_col, text_col, shingle_words, max_distance)
-    kept = groups.filter(F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("kept_id")).distinct()
-    return docs.join(kept, docs[id_col].eqNullSafe(kept["kept_id"]), "left_semi").dropDuplicates([id_col])
+    rows = numbered(docs, "numbered-documents")
+    # Ordered by id, those without one last, then by row.
+    key = F.struct(F.col("doc")[id_col].isNull().alias("without"), F.col("doc")[id_col].alias("id"), "row")
+    groups = near_duplicate_groups(rows.select(key.alias("key"), F.col("doc")[text_col].alias("text")), "key", "text", shingle_words, max_distance)
+    kept = groups.filter(F.col("key")["row"] == F.col("component_id")["row"]).select(F.col("key")["row"].alias("row"))
+    return rows.join(kept, "row", "left_semi").select("doc.*")

@@ -61,3 +61,10 @@ def test_contaminated_documents_go(spark, documents):
     assert sorted(r.doc_id for r in kept.collect()) == [0, 2, 3]
     assert decontamination.drop_contaminated(docs, benchmark.limit(0)).count() == 4
     assert decontamination.contamination(docs.limit(0), benchmark).count() == 0
+
+
+def test_clean_rows_stay_whatever_their_ids(spark, documents):
+    copied = "one two three four five six seven eight nine ten eleven"
+    benchmark = spark.createDataFrame([(1, copied)], "item_id bigint, text string")
+    docs = documents([(None, copied), (None, "clean"), (5, copied), (5, "clean too")])
+    assert sorted(r.text for r in decontamination.drop_contaminated(docs, benchmark).collect()) == ["clean", "clean too"]

@@ -100,3 +100,12 @@ def test_groups_match_brute_force(documents):
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.filter("doc_id is not null").collect()) == sorted({r + 10 for r in root})
     assert simhash.near_duplicate_groups(docs.limit(0)).count() == 0
+
+
+def test_different_texts_stay_whatever_their_ids(documents):
+    texts = ["the old miners dig deep holes at night", "trucks carry ore to the crusher all day", "rain fell on the quiet town for a week"]
+    pairs = [(i, t) for i in (None, 7) for t in texts]
+    kept = simhash.keep_one_of_each_group(documents([*pairs, (3, texts[0])])).collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == sorted([(3, texts[0]), (7, texts[1]), (7, texts[2])])
+    kept = simhash.keep_one_of_each_group(documents([(None, t) for t in texts * 2])).collect()
+    assert sorted(r.text for r in kept) == sorted(texts)
