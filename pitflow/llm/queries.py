@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitflow.llm import chat_format, decontamination, language_model, quality_rules, secret_scan, simhash, substring_dedup, training_order, warc, word_bpe
+from pitflow.llm import chat_format, decontamination, language_model, merkle, quality_rules, secret_scan, simhash, substring_dedup, training_order, warc, word_bpe
 from pitflow.session import run_dir
 from pitflow.sources.tables import table_path
 
@@ -104,3 +104,16 @@ def shuffled_token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     training_order.write_shards(training_order.pack_sequences(_read(spark, data_dir, "documents").select("text"), ranks, length), path, key=2024, shard_records=shard_records)
     records = training_order.read_shards(spark, path, length, shard_records)
     return records.select("slot", F.expr(f"slot div {shard_records}").alias("shard"), (F.octet_length("ids") / 2).cast("bigint").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"))
+
+
+def checked_against_manifest(documents: DataFrame) -> DataFrame:
+    """Received documents checked against the manifest of the published ones.
+
+    ``documents`` has the published columns and ``received_text``, the text as it arrived.  Each row's proof is folded with the leaf that the
+    received row gives; only an unchanged row leads to the published root.
+    """
+    leaf = lambda text: merkle.leaf_digest(*(F.col(c) for c in ("doc_id", "source", "lang", "n_chars", text)))
+    leaves = documents.select("doc_id", "source", leaf("text").alias("leaf"), leaf("received_text").alias("received_leaf"))
+    proven = merkle.manifest(leaves).withColumn("folded_root", merkle.folded(F.col("received_leaf"), F.col("path")))
+    return proven.select("doc_id", "leaf", "subroot", "root", merkle.digest(merkle.siblings(F.col("path"))).alias("proof_sha256"), "folded_root",
+                         (F.col("folded_root") == F.col("root")).alias("verified"))
