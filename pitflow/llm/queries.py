@@ -10,7 +10,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitflow.llm import chat_format, decontamination, language_model, merkle, quality_rules, secret_scan, simhash, substring_dedup, training_order, warc, word_bpe
+from pitflow.llm import chat_format, decontamination, language_model, merkle, mixing, negatives, quality_rules, secret_scan, simhash, substring_dedup, training_order, warc, word_bpe
+from pitflow.llm.ordering import running_totals, same, to_every_task
+from pitflow.llm.shared_tables import written
 from pitflow.session import run_dir
 from pitflow.sources.tables import table_path
 
@@ -117,3 +119,22 @@ def checked_against_manifest(documents: DataFrame) -> DataFrame:
     proven = merkle.manifest(leaves).withColumn("folded_root", merkle.folded(F.col("received_leaf"), F.col("path")))
     return proven.select("doc_id", "leaf", "subroot", "root", merkle.digest(merkle.siblings(F.col("path"))).alias("proof_sha256"), "folded_root",
                          (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def weighted_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document go into a mix as large as the corpus, in which sources weigh 1, 2, 3, 1, ... by name."""
+    docs = _read(spark, data_dir, "documents").select("doc_id", "source", mixing.count_words(F.col("text")).alias("size"))
+    docs = written(docs.withColumn("row", F.monotonically_increasing_id()), "document-sizes")
+    sources = docs.groupBy("source").agg(F.sum("size").alias("source_size")).withColumn("unnamed", F.col("source").isNull())
+    named = running_totals(sources, [], ["unnamed", "source"], F.lit(1), "place")
+    sources = written(mixing.targets(named.select("source", "source_size", (F.col("place") % 3 + 1).alias("weight"))), "source-targets")
+    taken = mixing.mix(docs, sources, seed=2024).groupBy("row").agg(F.sum("n_words").alias("taken"))
+    small = to_every_task(sources)
+    return docs.join(taken, "row", "left").join(small, same(docs, small, ["source"])).select(
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("bigint").alias("taken"))
+
+
+def hard_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives of every hundredth vector (vec_id, embedding, label), scored in whole numbers."""
+    whole = vectors.withColumn("embedding", negatives.quantised(F.col("embedding"), 256))
+    return negatives.mine(whole, F.col("vec_id") % 100 == 0, "vec_id", "label", "embedding")
