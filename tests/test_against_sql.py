@@ -10,7 +10,7 @@ import pytest
 from pitflow import jobs
 from pitflow.plans.sql_statements import INPUT_SQL, LAYER_SQL
 
-from conftest import assert_same_rows, duck_for
+from helpers import assert_same_rows, duck_for
 
 DATASETS = ("sf0.001", "odd")
 
