@@ -12,8 +12,8 @@ import json
 import uuid
 from collections.abc import Sequence
 from datetime import datetime
-from urllib.parse import unquote
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -74,18 +74,23 @@ def _staging_root(path: str) -> str:
     return f"{path.rstrip('/')}.__staging"
 
 
-def _publish(spark: SparkSession, staged: str, path: str, partition_col: str) -> None:
-    """Put a complete staged copy in place: moved as a whole if there is no table yet, else by
-    replacing the table's partitions that the copy holds (dynamic partition overwrite)."""
+def _publish(spark: SparkSession, staged: str, path: str, touched: Sequence[str] = ()) -> None:
+    """Put a complete staged copy in place: moved as a whole if there is no table yet, else by replacing the table's
+    partitions that the copy holds (dynamic partition overwrite).  ``touched`` folders that the copy lacks become empty."""
     target, fs = _hadoop_path(spark, path)
     if not fs.exists(target):
         fs.mkdirs(target.getParent())
-        fs.rename(_hadoop_path(spark, staged)[0], target)
+        if not fs.rename(_hadoop_path(spark, staged)[0], target):
+            raise OSError(f"{staged} could not be moved to {path}")
         return
     rows = read_layer(spark, staged)
-    _write_schema(spark, path, rows.schema)
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).format("parquet").save(path))
+    held = _partition_folders(spark, staged)
+    if held:
+        _write_schema(spark, path, rows.schema)
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(held[0].split("=")[0]).format("parquet").save(path))
+    for folder in set(touched) - set(held):
+        rows.drop(folder.split("=")[0]).limit(0).write.mode("overwrite").parquet(f"{path}/{folder}")
 
 
 def finish_pending(spark: SparkSession, path: str) -> int:
@@ -106,26 +111,22 @@ def finish_pending(spark: SparkSession, path: str) -> int:
         merged = jvm.org.apache.hadoop.fs.Path(run, "merged")
         published = jvm.org.apache.hadoop.fs.Path(run, "_PUBLISHED")
         if fs.exists(jvm.org.apache.hadoop.fs.Path(merged, "_SUCCESS")) and not fs.exists(published):
-            values = _partition_values(spark, merged.toString())
-            if values or not path_exists(spark, path):
-                _publish(spark, merged.toString(), path, values[0][0] if values else "")
-                _advance_marks(spark, path, jvm.org.apache.hadoop.fs.Path(run, "delta").toString())
+            _publish(spark, merged.toString(), path, json.loads(_read_text(spark, f"{run.toString()}/_touched") or "[]"))
+            if fs.exists(merged):
+                _advance_marks(spark, path, merged.toString())
             fs.create(published, True).close()
             done += 1
     return done
 
 
-def _partition_values(spark: SparkSession, path: str) -> list[tuple[str, str | None]]:
-    """(column, value) of each top-level partition folder, read from the folder names."""
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _partition_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names (column=value) of the table's top-level partition folders."""
     p, fs = _hadoop_path(spark, path)
-    out = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if status.isDirectory() and "=" in name and not name.startswith(("_", ".")):
-            col, value = name.split("=", 1)
-            value = unquote(value)
-            out.append((col, None if value == "__HIVE_DEFAULT_PARTITION__" else value))
-    return out
+    found = [(status.getPath().getName(), status.isDirectory()) for status in fs.listStatus(p)]
+    return [name for name, folder in found if folder and "=" in name and not name.startswith(("_", "."))]
 
 
 def _schema_file(path: str) -> str:
@@ -192,16 +193,16 @@ def _advance_mark(spark: SparkSession, path: str, col: str, candidate) -> None:
         _write_mark(spark, path, col, candidate)
 
 
-def _advance_marks(spark: SparkSession, path: str, delta_path: str) -> None:
-    """After a publish, raise every recorded mark of the table to the published delta's maximum."""
+def _advance_marks(spark: SparkSession, path: str, published: str) -> None:
+    """After a publish, raise every recorded mark of the table to the maximum in what was published."""
     marks, fs = _hadoop_path(spark, f"{path.rstrip('/')}/_marks")
     if not fs.exists(marks):
         return
     cols = [st.getPath().getName() for st in fs.listStatus(marks) if st.isFile()]
-    delta = read_layer(spark, delta_path)
-    present = [c for c in cols if c in delta.columns]
+    rows = read_layer(spark, published)
+    present = [c for c in cols if c in rows.columns]
     if present:
-        row = delta.agg(*[F.max(c).alias(c) for c in present]).first()
+        row = rows.agg(*[F.max(c).alias(c) for c in present]).first()
         for c in present:
             _advance_mark(spark, path, c, row[c])
 
@@ -253,32 +254,39 @@ def merge_upsert(spark: SparkSession, delta: DataFrame, path: str, keys: Sequenc
     ``delta_unique`` tells that the delta already holds one row per key.
 
     The first run writes the delta once, complete, beside the table's place and then moves it there.
-    Later runs write the delta to a run folder (it is computed once, and its partition folders name the
-    touched partitions without another job), merge it with the touched stored partitions into a
-    second staged copy, and publish that with a dynamic partition overwrite.  A run that stops half-way leaves either nothing or a complete
-    staged copy, which ``finish_pending`` publishes before anything else reads the table.
+    Later runs merge it with the stored partitions that it touches and replace those.
     """
     finish_pending(spark, path)
     delta = delta.withColumn("__src", F.lit(1))
     order = list(prefer or []) + [F.col("__src").desc()]
     if not delta_unique:
         delta = keep_latest(delta, keys, order)
-    run = f"{_staging_root(path)}/{uuid.uuid4().hex}"
     if not path_exists(spark, path):
-        overwrite_table(delta.drop("__src"), f"{run}/merged", [partition_col])
-        _publish(spark, f"{run}/merged", path, partition_col)
-        delete_own(spark, run)
+        replace_partitions(spark, delta.drop("__src"), path, partition_col, [])
         return
-    overwrite_table(delta, f"{run}/delta", [partition_col], rebalance=False)
-    touched = [v for _, v in _partition_values(spark, f"{run}/delta")]
-    if touched:
-        stored = read_layer(spark, path).filter(_partition_filter(partition_col, touched)) \
-            .withColumn("__src", F.lit(0))
-        pool = stored.unionByName(read_layer(spark, f"{run}/delta"), allowMissingColumns=True)
-        merged = keep_latest(pool, keys, order).drop("__src")
-        overwrite_table(merged, f"{run}/merged", [partition_col])
-        _publish(spark, f"{run}/merged", path, partition_col)
-        _advance_marks(spark, path, f"{run}/delta")
+    delta = delta.persist(StorageLevel.MEMORY_AND_DISK)  # read for its partitions, then merged
+    try:
+        touched = [r[0] for r in delta.select(partition_col).distinct().collect()]
+        if touched:
+            stored = read_layer(spark, path).filter(_partition_filter(partition_col, touched)).withColumn("__src", F.lit(0))
+            merged = keep_latest(stored.unionByName(delta, allowMissingColumns=True), keys, order).drop("__src")
+            replace_partitions(spark, merged, path, partition_col, touched)
+    finally:
+        delta.unpersist()
+
+
+def replace_partitions(spark: SparkSession, rows: DataFrame, path: str, partition_col: str, touched: Sequence) -> None:
+    """Put ``rows`` in the place of all rows in the ``touched`` partitions; they lie in no others, and may come from the table itself.
+
+    Everything is staged in full first.  A run that stops half-way leaves either nothing or a complete staged copy, which
+    ``finish_pending`` publishes before anything else reads the table."""
+    run = f"{_staging_root(path)}/{uuid.uuid4().hex}"
+    folders = [f"{partition_col}={NO_VALUE if v is None else v}" for v in touched]
+    _write_text(spark, f"{run}/_touched", json.dumps(folders))
+    overwrite_table(rows, f"{run}/merged", [partition_col])
+    _publish(spark, f"{run}/merged", path, folders)
+    if path_exists(spark, f"{run}/merged"):
+        _advance_marks(spark, path, f"{run}/merged")
     delete_own(spark, run)
 
 
@@ -301,7 +309,7 @@ def append_load(spark: SparkSession, rows: DataFrame, path: str) -> bool:
 
 def last_load(spark: SparkSession, path: str) -> int:
     """Number of a table's latest load; 0 without any."""
-    return max((int(v) for _, v in _partition_values(spark, path)), default=0) if path_exists(spark, path) else 0
+    return max((int(f.split("=")[1]) for f in _partition_folders(spark, path)), default=0) if path_exists(spark, path) else 0
 
 
 def read_progress(spark: SparkSession, path: str) -> int:
