@@ -13,23 +13,26 @@ from pitflow import schemas
 from pitflow.functions import trip_block
 from pitflow.operators import cdc
 from pitflow.plans import bronze as bronze_plan
-from pitflow.plans import fleet_reports, gold, history_reports, quality_checks, raw_reports, topic_reports
+from pitflow.plans import corrections, fleet_reports, gold, history_reports, quality_checks, raw_reports, topic_reports
 from pitflow.plans import silver as silver_plan
 from pitflow.session import run_dir
-from pitflow.sources import landing, storage
+from pitflow.sources import catalogue, landing, storage
 from pitflow.sources.tables import RAW_TABLE, TOPIC_TABLE, read_raw, read_source, read_topic, table_path
 from pitflow.streaming import topic_streams, warehouse_stream
 
 # Run time stamped on silver rows by a full refresh, unless a caller injects another.
 DEFAULT_RUN_TS = "2025-03-29 06:00:00"
+SNAPSHOT_TS = "2025-03-01 00:00:00"
 
 
 class Layers:
-    """Paths of one warehouse run: bronze, silver and the two marts."""
+    """Paths of one warehouse: the raw rows and those withdrawn from it, bronze, silver, deleted trips, the two marts and the check report."""
 
     def __init__(self, root: str):
         self.root = root
         self.raw = f"{root}/raw_haulage_trips"
+        self.withdrawn = f"{root}/withdrawn_haulage_trips"
+        self.deleted = f"{root}/deleted_trips"
         self.bronze = f"{root}/bronze_haulage_trips"
         self.silver = f"{root}/silver_haulage_trips"
         self.truck_mart = f"{root}/gold_truck_performance"
@@ -37,6 +40,13 @@ class Layers:
         self.checks = f"{root}/quality_report"
 
 
+    @property
+    def named(self) -> dict[str, str]:
+        """The layers under the names that SQL knows them by."""
+        return {"BRONZE.bronze_haulage_trips": self.bronze, "SILVER.silver_haulage_trips": self.silver,
+                "GOLD.gold_truck_performance": self.truck_mart, "GOLD.gold_material_performance": self.material_mart}
+
+
 def build_bronze(spark: SparkSession, raw: DataFrame, layers: Layers) -> DataFrame:
     bronze_plan.write_bronze(spark, bronze_plan.bronze_changes(raw), layers.bronze)
     return bronze_plan.read_bronze(spark, layers.bronze)
@@ -176,13 +186,10 @@ def continue_warehouse(spark: SparkSession, root: str, new_rows: DataFrame, run_
     """One scheduled run on the warehouse in ``root``, which may be empty at first.
 
     Appends those raw rows whose file and load time no earlier run has loaded, carries everything not yet processed through bronze and
-    silver, then replaces both marts and the check report.  Progress is noted last: a run that stops anywhere can be
+    silver, then replaces both marts and the check report, and makes the layers readable by name.  Progress is noted last: a run that stops anywhere can be
     repeated, and one without new rows changes nothing."""
     layers = Layers(root)
-    if storage.path_exists(spark, layers.raw):
-        loaded = storage.read_layer(spark, layers.raw).select("file_name", "ingested_at").distinct()
-        new_rows = new_rows.join(loaded, ["file_name", "ingested_at"], "left_anti").select(*new_rows.columns)
-    storage.append_load(spark, new_rows, layers.raw)
+    storage.append_load(spark, storage.not_loaded(spark, new_rows, layers.raw, layers.withdrawn), layers.raw)
     done, last = storage.read_progress(spark, root), storage.last_load(spark, layers.raw)
     if last > done:
         pending = storage.read_layer(spark, layers.raw).filter(F.col("load") > done).drop("load")
@@ -191,19 +198,88 @@ def continue_warehouse(spark: SparkSession, root: str, new_rows: DataFrame, run_
         bronze, silver = bronze_plan.read_bronze(spark, layers.bronze), silver_plan.read_silver(spark, layers.silver)
         storage.overwrite_table(quality_checks.layer_quality_report(bronze, silver), layers.checks)
         storage.write_progress(spark, root, last)
+    catalogue.name_tables(spark, root, layers.named)
     return layers
 
 
-def warehouse_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three scheduled runs on one lasting warehouse - the initial snapshot, the loaded raw changes, then the changes still on
-    the topics - and the material mart after them."""
+def load_landed_files(spark: SparkSession, root: str, landing_root: str, loaded_at: str, run_ts: str) -> Layers:
+    """One scheduled run on the warehouse in ``root`` over the landed files that it hasn't loaded yet, by file name."""
+    layers = Layers(root)
+    known = [storage.read_layer(spark, p).select("file_name") for p in (layers.raw, layers.withdrawn) if storage.path_exists(spark, p)]
+    return continue_warehouse(spark, root, landing.raw_load(spark, landing_root, loaded_at, known), run_ts)
+
+
+def _daily_warehouse(spark: SparkSession, data_dir: str) -> Layers:
+    """A lasting warehouse after three scheduled runs: the initial snapshot, the loaded raw changes, then the changes still on the topics."""
     root = run_dir(spark, "daily-warehouse")
-    snapshot = cdc.snapshot_records(read_source(spark, data_dir), "2025-03-01 00:00:00")
-    continue_warehouse(spark, root, landing.snapshot_raw_rows(snapshot, "2025-03-01 00:00:00"), "2025-03-01 06:00:00")
+    snapshot = cdc.snapshot_records(read_source(spark, data_dir), SNAPSHOT_TS)
+    continue_warehouse(spark, root, landing.snapshot_raw_rows(snapshot, SNAPSHOT_TS), "2025-03-01 06:00:00")
     continue_warehouse(spark, root, read_raw(spark, data_dir), "2025-03-22 06:00:00")
     _, landed = _land(spark, data_dir, "daily-landing")
-    layers = continue_warehouse(spark, root, landing.raw_load(spark, landed, "2025-03-29 01:00:00"), DEFAULT_RUN_TS)
-    return storage.read_layer(spark, layers.material_mart)
+    return load_landed_files(spark, root, landed, "2025-03-29 01:00:00", DEFAULT_RUN_TS)
+
+
+def warehouse_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three scheduled runs on one lasting warehouse, each loading only what is new, and the material mart after them."""
+    return storage.read_layer(spark, _daily_warehouse(spark, data_dir).material_mart)
+
+
+def source_warehouse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips whose latest status in the warehouse is missing, deleted at the source, or outdated."""
+    silver = silver_plan.read_silver(spark, _daily_warehouse(spark, data_dir).silver)
+    return quality_checks.source_differences(source_table_rebuild(spark, data_dir), silver)
+
+
+def withdraw_loads(spark: SparkSession, root: str, day: str, run_ts: str) -> Layers:
+    """Take a calendar day's load runs out of the warehouse in ``root``, as if they had never run.
+
+    The raw rows go to a quarantine table and aren't loaded again.  Rows that they had replaced come back, the history of the touched trips
+    is restated, and both marts are replaced.  It can be repeated after a failure."""
+    layers = Layers(root)
+    corrections.quarantine_raw(spark, layers.raw, layers.withdrawn, day)
+    corrections.withdraw_from_bronze(spark, layers.raw, layers.bronze, day)
+    corrections.withdraw_from_silver(spark, layers.bronze, layers.silver, day, run_ts)
+    warehouse_stream.refresh_marts(spark, layers.silver, layers.truck_mart, layers.material_mart)
+    return layers
+
+
+def load_run_withdrawal(spark: SparkSession, data_dir: str, day: str = "2025-03-10") -> DataFrame:
+    """A stored warehouse after one day's faulty load runs were withdrawn from it; returns silver."""
+    root = run_dir(spark, "withdrawal")
+    storage.append_load(spark, read_raw(spark, data_dir), Layers(root).raw)
+    bronze = build_bronze(spark, storage.read_layer(spark, Layers(root).raw).drop("load"), Layers(root))
+    build_silver(spark, bronze, Layers(root))
+    return silver_plan.read_silver(spark, withdraw_loads(spark, root, day, DEFAULT_RUN_TS).silver)
+
+
+def warehouse_catalogue(spark: SparkSession, data_dir: str, cut: str = "2025-03-15 00:00:00") -> DataFrame:
+    """A profile of every column of the warehouse's layers, read by table name after two loads."""
+    root, raw = run_dir(spark, "catalogue"), read_raw(spark, data_dir)
+    continue_warehouse(spark, root, _until(raw, cut), DEFAULT_RUN_TS)
+    continue_warehouse(spark, root, raw, DEFAULT_RUN_TS)
+    columns = [schemas.BRONZE_COLUMNS, schemas.SILVER_COLUMNS, schemas.TRUCK_MART.fieldNames(), schemas.MATERIAL_MART.fieldNames()]
+    return catalogue.column_profile(spark, dict(zip(Layers(root).named, columns)))
+
+
+def load_and_drop_deleted(spark: SparkSession, root: str, rows: DataFrame, run_ts: str) -> Layers:
+    """Load raw rows into the warehouse in ``root``, then remove every trip that any row so far deletes from silver and the marts.
+
+    Deleted trips are remembered, so a change that arrives after the delete doesn't bring the trip back."""
+    layers = Layers(root)
+    corrections.note_deleted_trips(spark, rows, layers.deleted)
+    warehouse_stream.process_raw_batch(spark, rows, layers.bronze, layers.silver, run_ts)
+    if storage.path_exists(spark, layers.silver):
+        corrections.drop_deleted_trips(spark, layers.deleted, layers.silver)
+        warehouse_stream.refresh_marts(spark, layers.silver, layers.truck_mart, layers.material_mart)
+    return layers
+
+
+def warehouse_delete_sync(spark: SparkSession, data_dir: str, cut: str = "2025-03-15 00:00:00") -> DataFrame:
+    """The truck mart without trips deleted at the source, after two runs on one stored warehouse."""
+    root, raw = run_dir(spark, "delete-sync"), read_raw(spark, data_dir)
+    load_and_drop_deleted(spark, root, _until(raw, cut), DEFAULT_RUN_TS)
+    layers = load_and_drop_deleted(spark, root, storage.past_mark(raw, cut), DEFAULT_RUN_TS)
+    return storage.read_layer(spark, layers.truck_mart)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -323,9 +399,6 @@ def sliding_idle_throughput_stream(spark: SparkSession, data_dir: str) -> DataFr
 # Topic records in batch
 # ---------------------------------------------------------------------------------------------
 
-SNAPSHOT_TS = "2025-03-01 00:00:00"
-
-
 def cdc_unwrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change envelopes flattened to the new row image, keeping topic coordinates."""
     return cdc.cdc_unwrap(read_topic(spark, data_dir))
@@ -597,6 +670,20 @@ def payload_field_drift(spark, data_dir):
     return raw_reports.payload_field_drift(read_raw(spark, data_dir))
 
 
+def payload_type_history(spark, data_dir):
+    """Every path in the raw payloads with its types and when each was loaded."""
+    shapes = f"{run_dir(spark, 'payload-shapes')}/shapes"
+    storage.overwrite_table(raw_reports.payload_shapes(read_raw(spark, data_dir)), shapes)
+    return raw_reports.payload_type_history(storage.read_layer(spark, shapes))
+
+
+def restated_daily_figures(spark, data_dir):
+    """Daily truck figures that changed after they were published the next morning."""
+    changes = f"{run_dir(spark, 'finished-changes')}/changes"
+    storage.overwrite_table(raw_reports.finished_changes(read_raw(spark, data_dir)), changes)
+    return raw_reports.restated_daily_figures(storage.read_layer(spark, changes))
+
+
 def frequent_trucks_approx(spark, data_dir, min_share: float = 0.05):
     """Trucks producing at least 5% of raw change records."""
     raw = read_raw(spark, data_dir)

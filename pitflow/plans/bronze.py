@@ -70,6 +70,12 @@ def bronze_changes(raw: DataFrame, extra_fields: tuple[str, ...] = ()) -> DataFr
     return storage.keep_latest(typed, schemas.BRONZE_KEY, bronze_order())
 
 
+def rows_with_keys(bronze: DataFrame, keyed: DataFrame) -> DataFrame:
+    """The bronze rows whose key (NULLs equal) is among those of ``keyed``."""
+    keys = keyed.select(*[F.col(k).alias(f"__k_{k}") for k in schemas.BRONZE_KEY]).distinct()
+    return bronze.join(keys, [bronze[k].eqNullSafe(keys[f"__k_{k}"]) for k in schemas.BRONZE_KEY], "left_semi")
+
+
 def with_partition(bronze: DataFrame) -> DataFrame:
     """Bronze is stored by event date, a function of its key, so an upserted key never moves."""
     return bronze.withColumn(PARTITION_COL, F.to_date("event_timestamp"))

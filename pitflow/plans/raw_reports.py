@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitflow import schemas
-from pitflow.functions import clean_string, status_order, ts_to_epoch_micros
+from pitflow.functions import clean_string, cycle_time, status_order, ts_to_epoch_micros
 from pitflow.plans.bronze import bronze_order, live_changes, parse_raw, typed_changes
 
 
@@ -159,3 +159,73 @@ def out_of_order_arrivals(bronze: DataFrame) -> DataFrame:
     return df.filter((F.col("status_order") > 0) & (F.col("overtaken_by") > F.col("status_order"))).select(
         "trip_id", "current_status", "event_timestamp", "ingested_at", F.col("overtaken_by").cast("int"))
 
+
+
+def finished_changes(raw: DataFrame) -> DataFrame:
+    """Every landed change to IDLE, copies included, with what a truck's daily figures need and ``at``, by which the greatest one is the trip's latest."""
+    idle = typed_changes(live_changes(parse_raw(raw))).filter(F.col("current_status") == "IDLE")
+    return idle.select("trip_id", F.to_date("load_timestamp").alias("trip_date"), clean_string("equipment_id").alias("truck_id"),
+                       cycle_time("current_status", "load_timestamp", "dump_timestamp").alias("minutes"), "ingested_at",
+                       F.struct("event_timestamp", "ingested_at", "source_file", "source_row_number").alias("at"))
+
+
+def restated_daily_figures(changes: DataFrame, published_hour: int = 6) -> DataFrame:
+    """Daily truck figures that differ today from those published at ``published_hour`` the next morning.
+
+    ``changes`` come from ``finished_changes``.  Each date has a cut of its own, and a trip's latest change is chosen after the cut, as a later
+    copy or correction wasn't known then.  A trip counts on the date that its chosen change gives, so it is looked at once for each date it ever had."""
+    latest = F.max_by(F.struct("trip_date", "truck_id", "minutes"), "at").alias("trip")
+    final = changes.groupBy("trip_id").agg(latest)
+    days = changes.select("trip_id", F.col("trip_date").alias("day")).filter("day is not null").distinct()
+    published_at = F.timestamp_add("HOUR", F.lit(24 + published_hour), F.col("day").cast("timestamp_ntz"))
+    published = changes.join(days, "trip_id").filter(F.col("ingested_at") <= published_at).groupBy("trip_id", "day").agg(latest).filter("trip.trip_date = day")
+
+    sides = ("published", "final")
+    def figures(trips: DataFrame, side: str) -> DataFrame:
+        own = lambda value, other: value if other == side else F.lit(0)
+        return trips.filter("trip.trip_date is not null").select(
+            "trip.trip_date", "trip.truck_id", *(own(F.lit(1), s).cast("long").alias(f"{s}_trips") for s in sides),
+            *(own(F.coalesce("trip.minutes", F.lit(0)), s).cast("long").alias(f"{s}_minutes") for s in sides))
+
+    names = [f"{s}_{what}" for what in ("trips", "minutes") for s in sides]
+    sums = figures(published, "published").union(figures(final, "final")).groupBy("trip_date", "truck_id").agg(*(F.sum(n).alias(n) for n in names))
+    return sums.filter("published_trips <> final_trips or published_minutes <> final_minutes")
+
+
+def payload_shapes(raw: DataFrame) -> DataFrame:
+    """The distinct shapes of raw payloads: one payload of each, how many rows have it, and when it was first and last loaded.
+
+    Each payload is parsed once, into a variant; a shape is its schema, so there are few however many rows."""
+    payload = F.try_parse_json("raw_payload")
+    return raw.select("raw_payload", "ingested_at", F.schema_of_variant(payload).alias("shape")).groupBy("shape").agg(
+        F.min("raw_payload").alias("raw_payload"), F.count(F.lit(1)).alias("records"),
+        F.min("ingested_at").alias("first_ingested_at"), F.max("ingested_at").alias("last_ingested_at"))
+
+
+def payload_type_history(shapes: DataFrame) -> DataFrame:
+    """Every path in the payloads with its types and when each was loaded; ``previous_type`` tells what a changed field was before.
+
+    ``shapes`` come from ``payload_shapes``.  Objects are entered member by member, arrays aren't.  Text that isn't JSON has the path $ and the type invalid."""
+    found = None
+    level = shapes.withColumn("path", F.lit("$")).withColumn("value", F.try_parse_json("raw_payload"))
+    while True:  # one turn for each level of objects
+        kind = F.regexp_extract(F.schema_of_variant("value"), "^[A-Z]+", 0)
+        json_type = (F.when(F.col("value").isNull(), "invalid").when(kind.isin("OBJECT", "ARRAY", "STRING", "BOOLEAN"), F.lower(kind))
+                     .when(kind == "VOID", "null").otherwise("number"))
+        typed = level.withColumn("json_type", json_type)
+        part = typed.select("path", "json_type", "records", "first_ingested_at", "last_ingested_at")
+        found = part if found is None else found.union(part)
+        objects = typed.filter("json_type = 'object'")
+        if objects.isEmpty():
+            break
+        members = objects.select("path", "records", "first_ingested_at", "last_ingested_at", F.explode(F.col("value").cast("map<string, variant>")).alias("name", "value"))
+        level = members.withColumn("path", F.concat_ws(".", "path", "name"))
+    types = found.groupBy("path", "json_type").agg(F.sum("records").alias("records"), F.min("first_ingested_at").alias("first_ingested_at"), F.max("last_ingested_at").alias("last_ingested_at"))
+    # A path has seven types at most.
+    of_path = F.collect_list(F.when(F.col("json_type") != "null", F.struct("first_ingested_at", "json_type"))).over(Window.partitionBy("path"))
+    first, own = F.col("first_ingested_at"), F.col("json_type")
+    before = F.filter("of_path", lambda t: (t["first_ingested_at"] < first) & (t["json_type"] != own))
+    latest = F.array_max(F.transform("before", lambda t: t["first_ingested_at"]))
+    previous = F.array_min(F.transform(F.filter("before", lambda t: t["first_ingested_at"] == latest), lambda t: t["json_type"]))
+    return types.withColumn("of_path", of_path).withColumn("before", before).select(
+        "path", "json_type", "records", "first_ingested_at", "last_ingested_at", F.when(own != "null", previous).alias("previous_type"))

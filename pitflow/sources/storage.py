@@ -307,6 +307,15 @@ def append_load(spark: SparkSession, rows: DataFrame, path: str) -> bool:
     return True
 
 
+def not_loaded(spark: SparkSession, rows: DataFrame, *paths: str) -> DataFrame:
+    """The raw rows whose file and load time none of the tables has; tables that don't exist yet have none."""
+    for path in paths:
+        if path_exists(spark, path):
+            loaded = read_layer(spark, path).select("file_name", "ingested_at").distinct()
+            rows = rows.join(loaded, ["file_name", "ingested_at"], "left_anti").select(*rows.columns)
+    return rows
+
+
 def last_load(spark: SparkSession, path: str) -> int:
     """Number of a table's latest load; 0 without any."""
     return max((int(f.split("=")[1]) for f in _partition_folders(spark, path)), default=0) if path_exists(spark, path) else 0
