@@ -2,8 +2,8 @@
 
 A block holds the UTF-8 bytes of several texts end to end.  Words are runs of anything but ASCII
 white space (tab, line feed, vertical tab, form feed, carriage return, space) and never cross a
-text's end.  Hashes are polynomial sums over the bytes, taken from one running total, so hashing
-a million words costs a few passes over the bytes and no Python loop.
+text's end.  Most words are shorter than eight bytes, so their bytes are their hash, scrambled, without a Python loop;
+longer ones have their XXH64.
 """
 
 from __future__ import annotations
@@ -12,12 +12,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 #: Texts are taken in blocks of about so many bytes, which keeps the arrays in the CPU's cache.
 BLOCK_BYTES = 1 << 20
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)  # odd, so it has an inverse modulo 2**64
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
+_LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(8)], dtype=np.uint64)
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _powers: dict[str, np.ndarray] = {}
@@ -70,17 +72,16 @@ class TextBlock:
         #: The number of words before each text; text i has words word_at[i] to word_at[i + 1].
         self.word_at = np.searchsorted(self.starts, text_at)
         self.text_of = np.repeat(np.arange(self.n_texts), np.diff(self.word_at))
-        self._total: np.ndarray | None = None
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A hash of each byte range; equal bytes give equal hashes wherever they lie."""
-        if self._total is None:
-            total = np.zeros(len(self.data) + 1, dtype=np.uint64)
-            terms = (self.data.astype(np.uint64) + np.uint64(1)) * _power_table(_BASE, "up", len(self.data))
-            np.cumsum(terms, out=total[1:])
-            self._total = total
-        scale = _power_table(_BASE_INVERSE, "down", len(self.data) + 1)[starts]
-        return mix((self._total[ends] - self._total[starts]) * scale)
+        padded = np.concatenate([self.data, np.zeros(8, dtype=np.uint8)])
+        eight = np.ndarray(len(padded) - 7, dtype="<u8", buffer=padded, strides=(1,))  # the eight bytes from each place on
+        size = (ends - starts).astype(np.uint64)
+        out = mix(eight[starts] & _LOW_BYTES[np.minimum(size, np.uint64(7))] | size << np.uint64(56))
+        long, data = np.flatnonzero(size > 7), memoryview(padded)
+        out[long] = np.array([xxhash.xxh64_intdigest(data[a:b]) for a, b in zip(starts[long].tolist(), ends[long].tolist())], dtype=np.uint64)
+        return out
 
     def word_hashes(self) -> np.ndarray:
         return self.hashes(self.starts, self.ends)
