@@ -1,4 +1,4 @@
-"""Reply trees as training conversations: every root-to-leaf path found by self-joins, the best ones formatted.
+"""Reply trees as training conversations: root-to-leaf paths are found and scored by self-joins, and the best ones formatted.
 
 A turn is written ``<turn>role``, a line feed, the text, ``</turn>`` and a line feed.  Control strings inside
 texts get a backslash after their ``<``, which reading takes off again, so any text survives the round trip.
@@ -34,27 +34,46 @@ def linear_replies(turns: DataFrame, conversation_col: str = "conv_id", turn_col
     return rows.select("tree", node.alias("node"), "role", "text", F.lit(0.0).alias("score")).withColumn("parent", F.when(F.col("node") > 1, F.col("node") - 1))
 
 
-def reply_paths(nodes: DataFrame) -> DataFrame:
-    """Every path from a leaf up to its root: a row for each node on it, (tree, leaf, node, above), above = steps from the leaf.
+def reply_steps(nodes: DataFrame) -> list[DataFrame]:
+    """Steps of 1, 2, 4, ... replies up the trees, one table for each length: (tree, node, up, total), total = scores from the node up to below ``up``.
 
-    Ancestors 1, 2, 4, ... steps up are found by joining each table of steps with itself; going through them from the
-    longest down reaches each node of a path exactly once.  A chain of n replies takes 2 log n joins.
+    Each table comes from joining the one before with itself, so a chain of n replies takes log n joins.  The last table is empty.
     """
-    links = nodes.filter("parent is not null").select("tree", "node", F.col("parent").alias("up"))
+    links = nodes.filter("parent is not null").select("tree", "node", F.col("parent").alias("up"), F.col("score").alias("total"))
     known = nodes.select("tree", F.col("node").alias("up"))
-    steps = [written(links.join(known, ["tree", "up"], "left_semi").select("tree", "node", "up"), "reply-steps")]
+    steps = [written(links.join(known, ["tree", "up"], "left_semi").select("tree", "node", "up", "total"), "reply-steps")]
     n_links = steps[0].count()
     while not steps[-1].isEmpty():
         if 1 << len(steps) > 2 * n_links + 2:
             raise ValueError("some replies answer each other in a circle")
-        near, far = steps[-1], steps[-1].select("tree", F.col("node").alias("up"), F.col("up").alias("top"))
-        steps.append(written(near.join(far, ["tree", "up"]).select("tree", "node", F.col("top").alias("up")), "reply-steps"))
+        near, far = steps[-1], steps[-1].select("tree", F.col("node").alias("up"), F.col("up").alias("top"), F.col("total").alias("more"))
+        steps.append(written(near.join(far, ["tree", "up"]).select("tree", "node", F.col("top").alias("up"), (F.col("total") + F.col("more")).alias("total")), "reply-steps"))
+    return steps
+
+
+def leaf_scores(nodes: DataFrame, steps: list[DataFrame]) -> DataFrame:
+    """The mean score of the nodes from each leaf up to its root: (tree, leaf, score).
+
+    A leaf goes up by the longest step that is left, then by shorter ones, so there is one row for each leaf however long its path."""
     leaves = nodes.select("tree", "node").join(steps[0].select("tree", F.col("up").alias("node")), ["tree", "node"], "left_anti")
-    paths = leaves.select("tree", F.col("node").alias("leaf"), "node", F.lit(0).cast("bigint").alias("above"))
+    at = leaves.select("tree", F.col("node").alias("leaf"), "node", F.lit(0.0).alias("sum"), F.lit(1).cast("bigint").alias("n"))
+    for k in reversed(range(len(steps) - 1)):
+        taken = F.when(F.col("up").isNotNull(), F.lit(1 << k)).otherwise(0)
+        at = at.join(steps[k], ["tree", "node"], "left").select("tree", "leaf", F.coalesce("up", "node").alias("node"), (F.col("sum") + F.coalesce("total", F.lit(0.0))).alias("sum"), (F.col("n") + taken).alias("n"))
+    root = nodes.select("tree", "node", "score")
+    return at.join(root, ["tree", "node"]).select("tree", "leaf", ((F.col("sum") + F.col("score")) / F.col("n")).alias("score"))
+
+
+def reply_paths(leaves: DataFrame, steps: list[DataFrame]) -> DataFrame:
+    """The paths from the given leaves (tree, leaf, ...) up to their roots: a row for each node, with the columns node and above, the replies from it to the leaf.
+
+    Going through the steps from the longest down reaches each node of a path exactly once."""
+    kept = leaves.columns
+    paths = leaves.withColumn("node", F.col("leaf")).withColumn("above", F.lit(0).cast("bigint"))
     for k in reversed(range(len(steps) - 1)):
         higher = F.when(F.col("up").isNotNull(), F.struct(F.col("up").alias("node"), (F.col("above") + (1 << k)).alias("above")))
         both = F.explode(F.array_compact(F.array(F.struct("node", "above"), higher)))
-        paths = paths.join(steps[k], ["tree", "node"], "left").select("tree", "leaf", both.alias("at")).select("tree", "leaf", "at.*")
+        paths = paths.join(steps[k].drop("total"), ["tree", "node"], "left").select(*kept, both.alias("at")).select(*kept, "at.*")
     return paths
 
 
@@ -68,13 +87,12 @@ def format_conversations(nodes: DataFrame, best: int = 1, trained_role: str = "a
     plain = nodes.select("tree", "node", "parent", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"),
                          F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score"))
     nodes = written(plain, "reply-nodes")
-    paths = written(reply_paths(nodes), "reply-paths")
-    scored = paths.join(nodes.select("tree", "node", "score"), ["tree", "node"]).groupBy("tree", "leaf").agg(F.avg("score").alias("score"))
+    steps = reply_steps(nodes)
     rank = F.row_number().over(Window.partitionBy("tree").orderBy(F.desc("score"), "leaf"))
-    chosen = scored.withColumn("rank", rank).filter(F.col("rank") <= best).drop("score")
+    chosen = written(leaf_scores(nodes, steps).withColumn("rank", rank).filter(F.col("rank") <= best).drop("score"), "reply-branches")
 
     start = F.concat(F.lit(OPEN), F.url_encode("role"), F.lit("\n"))
-    turns = paths.join(chosen, ["tree", "leaf"]).join(nodes.select("tree", "node", "role", "text"), ["tree", "node"]).select(
+    turns = reply_paths(chosen, steps).join(nodes.select("tree", "node", "role", "text"), ["tree", "node"]).select(
         "tree", "leaf", "rank", "above", "role", start.alias("start"), escape(F.col("text")).alias("text"))
     size = F.length("start") + F.length("text") + len(CLOSE)
     end = F.sum(size).over(Window.partitionBy("tree", "leaf", "rank").orderBy(F.desc("above"))) - len(CLOSE)

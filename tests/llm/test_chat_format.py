@@ -52,6 +52,17 @@ def test_branches_formatted_and_read_back(spark, best):
         assert r.trained == [n[4] or "" for n in path if n[3] == "assistant"]
 
 
+def test_only_chosen_branches_are_listed(spark):
+    """A made-up thread of 60 replies with a side reply at each: 61 branches, of which one is formatted."""
+    rows = [(1, i, i - 1 if i else None, "user", "main", 1.0) for i in range(60)] + [(1, 100 + i, i, "user", "side", 0.0) for i in range(60)]
+    nodes = spark.createDataFrame(rows, NODES)
+    steps = chat.reply_steps(nodes)
+    scores = {r.leaf: r.score for r in chat.leaf_scores(nodes, steps).collect()}
+    assert scores == pytest.approx({100 + i: (i + 1) / (i + 2) for i in range(60)})
+    assert chat.reply_paths(spark.createDataFrame([(1, 159)], "tree bigint, leaf bigint"), steps).count() == 61
+    assert [r.leaf for r in chat.format_conversations(nodes).collect()] == [159]
+
+
 def test_circles_are_refused(spark):
     with pytest.raises(ValueError):
         chat.format_conversations(spark.createDataFrame([(1, 1, 2, "user", "a", 0.0), (1, 2, 1, "user", "b", 0.0)], NODES))
