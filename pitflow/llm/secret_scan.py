@@ -99,7 +99,8 @@ def redact_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     same = docs[id_col].eqNullSafe(examples["example_id"]) & (F.xxhash64(docs[text_col]) == examples["text_hash"])
     text = docs[text_col]
     for kind in PATTERNS:
-        text = _masked(text, kind, examples["example_hashes"])
+        # A mask looks at its text several times.  As an array's element the text is worked out once, not once for each look.
+        text = F.get(F.transform(F.array(text), lambda t: _masked(t, kind, examples["example_hashes"])), F.lit(0))
     return docs.join(examples, same, "left").select(*(text.alias(c) if c == text_col else docs[c] for c in docs.columns))
 
 
