@@ -138,7 +138,7 @@ def write_shards(sequences: DataFrame, path: str, key: int, shard_records: int)
     first = sequences.sparkSession.createDataFrame([(part, start) for (part, _), start in zip(counts, starts)], "part bigint, first bigint")
     placed = sequences.join(F.broadcast(first), "part").withColumn("slot", _slot(F.col("first") + F.col("place"), starts[-1], key))
     sharded = placed.withColumn("shard", F.expr(f"slot div {shard_records}"))
-    ordered = sharded.repartition(max(1, -(-starts[-1] // shard_records)), "shard").sortWithinPartitions("shard", "slot")
+    ordered = sharded.repartitionById(max(1, -(-starts[-1] // shard_records)), F.col("shard").cast("int")).sortWithinPartitions("shard", "slot")
     # Spark's text writer puts out a string's bytes as they are and adds the record's end.
     ordered.select("shard", F.col("ids").cast("string").alias("value")).write.partitionBy("shard").option("lineSep", RECORD_END).text(path)
     return starts[-1]
@@ -166,5 +166,6 @@ def read_shards(spark: SparkSession, path: str, length: int, shard_records: int,
     if "shard" not in files.columns:  # nothing was written
         files = files.withColumn("shard", F.lit(0))
     chosen = files.filter(F.col("shard") >= first_slot // shard_records).select("path", F.col("shard").cast("bigint"))
-    # As many tasks as shards: their names are few bytes, which must not count as their size.
-    return chosen.repartition(max(1, chosen.count()), "shard").mapInArrow(records, "slot bigint, ids binary")
+    # A task for each shard: their names are few bytes, which must not count as their size.
+    first = first_slot // shard_records
+    return chosen.repartitionById(max(1, chosen.count()), (F.col("shard") - first).cast("int")).mapInArrow(records, "slot bigint, ids binary")
