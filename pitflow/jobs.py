@@ -686,6 +686,4 @@ def restated_daily_figures(spark, data_dir):
 
 def frequent_trucks_approx(spark, data_dir, min_share: float = 0.05):
     """Trucks producing at least 5% of raw change records."""
-    raw = read_raw(spark, data_dir)
-    total = raw_reports.valued_records(raw).count()
-    return raw_reports.frequent_trucks(raw, total, min_share)
+    return raw_reports.frequent_trucks(read_raw(spark, data_dir), min_share)

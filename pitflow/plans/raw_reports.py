@@ -54,13 +54,13 @@ def raw_rejects_by_reason(raw: DataFrame) -> DataFrame:
 
 
 def redelivered_raw_changes(raw: DataFrame) -> DataFrame:
-    """Raw payload texts held by two or more rows (redelivered or reloaded change records)."""
-    parsed = parse_raw(raw).filter(F.col("p.value").isNotNull())
-    return parsed.groupBy("raw_payload").agg(
-        F.first("p.value.trip_id").alias("trip_id"), F.first("p.value.current_status").alias("current_status"),
+    """Raw payload texts held by two or more rows (redelivered or reloaded change records).  Only those that repeat are parsed."""
+    repeated = raw.groupBy("raw_payload").agg(
         F.count(F.lit(1)).alias("copies"), F.count_distinct("file_name").alias("files"),
         F.min("ingested_at").alias("first_ingested_at"), F.max("ingested_at").alias("last_ingested_at"),
     ).filter(F.col("copies") >= 2)
+    return parse_raw(repeated).filter(F.col("p.value").isNotNull()).select(
+        "raw_payload", "p.value.trip_id", "p.value.current_status", "copies", "files", "first_ingested_at", "last_ingested_at")
 
 
 def landing_hour(file_name) -> F.Column:
@@ -104,11 +104,11 @@ def truck_record_counts(raw: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("est_records"))
 
 
-def frequent_trucks(raw: DataFrame, total: int, min_share: float = 0.05) -> DataFrame:
-    """Trucks producing at least ``min_share`` of the ``total`` raw change records.  Exact counts:
-    a per-truck hash aggregate combines map-side, so even a very hot truck costs one small shuffle."""
-    counts = truck_record_counts(raw)
-    return (counts.withColumn("share", F.col("est_records") / F.lit(float(total)))
+def frequent_trucks(raw: DataFrame, min_share: float = 0.05) -> DataFrame:
+    """Trucks producing at least ``min_share`` of all raw change records.  Exact counts: a per-truck hash aggregate
+    combines map-side, so even a very hot truck costs one small shuffle, and the total is the sum over the trucks."""
+    total = F.sum("est_records").over(Window.partitionBy())  # one row for each truck
+    return (truck_record_counts(raw).withColumn("share", F.col("est_records") / total.cast("double"))
             .filter(F.col("truck_id").isNotNull() & (F.col("share") >= min_share)))
 
 
@@ -133,12 +133,9 @@ def deleted_trips_in_marts(raw: DataFrame, silver: DataFrame) -> DataFrame:
     parsed = parse_raw(raw).filter(F.col("p.value.__deleted") == "true")
     deleted = parsed.groupBy(F.col("p.value.trip_id").alias("trip_id")).agg(
         F.max("ingested_at").alias("deleted_ingested_at")).filter(F.col("trip_id").isNotNull())
-    idle = silver.filter(F.col("current_status") == "IDLE").join(deleted.select("trip_id"), "trip_id", "left_semi")
-    w = Window.partitionBy("trip_id").orderBy(F.col("valid_from").desc())
-    latest = idle.withColumn("__rn", F.row_number().over(w)).filter("__rn = 1").select(
-        "trip_id", "truck_id", "trip_date", "cycle_time_minutes")
-    return deleted.join(latest, "trip_id").select("trip_id", "deleted_ingested_at", "truck_id", "trip_date",
-                                                  "cycle_time_minutes")
+    idle = silver.filter(F.col("current_status") == "IDLE").join(deleted, "trip_id")
+    latest = F.max_by(F.struct("truck_id", "trip_date", "cycle_time_minutes"), "valid_from").alias("latest")
+    return idle.groupBy("trip_id", "deleted_ingested_at").agg(latest).select("trip_id", "deleted_ingested_at", "latest.*")
 
 
 def late_change_report(bronze: DataFrame, lateness_minutes: int = 120) -> DataFrame:

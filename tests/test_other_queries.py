@@ -16,7 +16,7 @@ from pitflow.plans import bronze as bronze_plan
 from pitflow.plans import fleet_reports, gold, raw_reports
 from pitflow.plans import silver as silver_plan
 from pitflow.plans.topic_reports import source_table_rebuild
-from pitflow.sources import storage
+from pitflow.sources import landing, storage
 from pitflow.sources.tables import read_raw
 from pitflow.streaming import topic_streams
 
@@ -214,6 +214,13 @@ def test_landing_manifest_counts_files(spark, scratch):
     assert got == [(2, 3, 99), (2, 100, 101)]
 
 
+def test_landing_a_batch_again_changes_nothing(spark, scratch):
+    records = spark.createDataFrame([_change(1, o, "u", "HAULING", o) for o in (3, 99, 100, 101)], schemas.TOPIC_RECORD)
+    for _ in range(2):
+        assert landing.land_batch(spark, records, scratch) == 2
+        assert sorted(r.offset for r in landing.read_landed(spark, scratch).collect()) == [3, 99, 100, 101]
+
+
 def test_change_stream_resumes(spark, scratch):
     inbox, table, ck = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck"
     for offset in (1, 2):
