@@ -449,6 +449,17 @@ def topic_append_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_reports.topic_append_latency(read_topic(spark, data_dir))
 
 
+def trip_stage_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each trip really took to load, haul and dump, from commit times."""
+    return topic_reports.trip_stage_times(read_topic(spark, data_dir))
+
+
+def trip_arrival_forecast(spark: SparkSession, data_dir: str, at: str = "2025-03-29 00:00:00") -> DataFrame:
+    """Expected and latest dump time of every trip under way, from past trips on its route."""
+    facts = history_reports.finished_trip_facts(silver_frame(spark, data_dir))
+    return topic_reports.trip_arrival_forecast(current_trip_state(spark, data_dir), facts, at)
+
+
 def source_table_rebuild(spark: SparkSession, data_dir: str, snapshot_ts: str = SNAPSHOT_TS) -> DataFrame:
     """The current source trip table from the snapshot, raw changes and topic changes together."""
     return topic_reports.source_table_rebuild(read_source(spark, data_dir), read_raw(spark, data_dir),

@@ -468,8 +468,40 @@ WHERE load_timestamp IS NOT NULL AND dump_timestamp IS NOT NULL
        OR CAST(dump_timestamp AS DATE) <> trip_date)
 """
 
+TRIP_STAGE_TIMES_SQL = """
+WITH changes AS (
+  SELECT key.trip_id AS trip_id, value.after AS a, value.ts_ms AS ms, partition, "offset" FROM haulage_trip_changes
+  WHERE value.op IN ('c', 'u') AND value.ts_ms IS NOT NULL),
+entered AS (
+  SELECT trip_id, min(ms) FILTER (a.current_status = 'LOADING') AS l, min(ms) FILTER (a.current_status = 'HAULING') AS h,
+         min(ms) FILTER (a.current_status = 'DUMPING') AS d, min(ms) FILTER (a.current_status = 'IDLE') AS i
+  FROM changes GROUP BY trip_id),
+latest AS (
+  SELECT * FROM changes QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY ms DESC, partition DESC, "offset" DESC) = 1)
+SELECT trip_id, upper(trim(a.equipment_id)) AS truck_id, upper(trim(a.source_location_id)) AS pit_location,
+       upper(trim(a.destination_location_id)) AS dump_location, h - l AS loading_ms, d - h AS hauling_ms, i - d AS dumping_ms
+FROM latest JOIN entered USING (trip_id)
+"""
+
+TRIP_ARRIVAL_FORECAST_SQL = f"""
+WITH under_way AS (
+  SELECT trip_id, upper(trim(equipment_id)) AS truck_id, upper(trim(source_location_id)) AS pit_location,
+         upper(trim(destination_location_id)) AS dump_location, load_timestamp
+  FROM ({CURRENT_TRIP_STATE_SQL}) WHERE dump_timestamp IS NULL AND load_timestamp <= TIMESTAMP '2025-03-29 00:00:00'),
+past AS (
+  SELECT pit_location AS pit, dump_location AS dump, epoch_us(dump_timestamp) - epoch_us(load_timestamp) AS us
+  FROM ({FINISHED_TRIP_FACTS_SQL}) WHERE dump_timestamp - load_timestamp IS NOT NULL)
+SELECT trip_id, truck_id, pit_location, dump_location, load_timestamp, count(us) AS comparable_trips,
+       load_timestamp + to_microseconds(CAST(quantile_disc(us, 0.5) AS BIGINT)) AS expected_dump,
+       load_timestamp + to_microseconds(CAST(quantile_disc(us, 0.9) AS BIGINT)) AS latest_dump
+FROM under_way LEFT JOIN past ON pit_location IS NOT DISTINCT FROM pit AND dump_location IS NOT DISTINCT FROM dump
+  AND us > epoch_us(TIMESTAMP '2025-03-29 00:00:00') - epoch_us(load_timestamp)
+GROUP BY trip_id, truck_id, pit_location, dump_location, load_timestamp
+"""
+
 #: Queries stated over the input tables.
 INPUT_SQL = {
+    "trip_stage_times": TRIP_STAGE_TIMES_SQL,
     "redelivered_raw_changes": REDELIVERED_RAW_CHANGES_SQL,
     "ingest_batches_summary": INGEST_BATCHES_SUMMARY_SQL,
     "payload_field_drift": PAYLOAD_FIELD_DRIFT_SQL,
@@ -526,4 +558,5 @@ LAYER_SQL = {
     "warehouse_refresh": WAREHOUSE_REFRESH_SQL,
     "trip_attribute_changes": TRIP_ATTRIBUTE_CHANGES_SQL,
     "cross_shift_trips": CROSS_SHIFT_TRIPS_SQL,
+    "trip_arrival_forecast": TRIP_ARRIVAL_FORECAST_SQL,
 }
