@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pitflow.llm.bitmaps import accepted, bitmap
 from pitflow.llm.shared_tables import written
 from pitflow.llm.words import TextBlock, mix, running_hashes, text_blocks
 
@@ -26,8 +27,8 @@ WINDOW_WORDS = 50
 RUN_WORDS = 8
 #: Most windows in one packed string.
 PACKED_WINDOWS = 256
-#: Minimisers are looked up in bitmaps of 2**FILTER_BITS bits (8 MB), whatever the size of the corpus.  Two that share a bit
-#: only send some windows in vain.
+#: Minimisers are looked up in bitmaps of 2**FILTER_BITS bits (8 MB).  Two that share a bit only send some windows in vain; a corpus with
+#: hundreds of millions of shared minimisers fills the bitmap and wants a larger one.
 FILTER_BITS = 26
 #: A minimiser found more often than this is dealt out over SPLITS parts of its bucket.
 COMMON, SPLITS = 2_000, 1_009
@@ -65,22 +66,6 @@ def _minimisers(ids: pa.Array, texts: pa.Array, window: int, run: int) -> Iterat
         at += block.n_texts
 
 
-def _bitmap(minimisers: DataFrame) -> np.ndarray:
-    """One bit for each value the minimisers' first FILTER_BITS bits take."""
-    bit = F.shiftrightunsigned("minimiser", 64 - FILTER_BITS) + 1
-    parts = minimisers.groupBy(F.bitmap_bucket_number(bit)).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit))).collect()
-    size = len(parts[0][1]) if parts else 1
-    bits = np.zeros((max(1, (1 << FILTER_BITS) // 8 // size), size), dtype=np.uint8)
-    for number, part in parts:
-        bits[number - 1] = np.frombuffer(part, dtype=np.uint8)
-    return bits.reshape(-1)
-
-
-def _has(bits: np.ndarray, minimisers: np.ndarray) -> np.ndarray:
-    at = minimisers >> np.uint64(64 - FILTER_BITS)
-    return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool) if len(bits) > 1 else np.zeros(len(at), dtype=bool)
-
-
 def _mark(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
     """Sort the windows of packed strings and mark those that a smaller id has too.
 
@@ -116,7 +101,7 @@ def _mark(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
          pa.array(hashes[chosen].view("<i8"), mask=np.arange(len(chosen)) < len(heads))], names=["id", "text_hash", "at", "n", "window"])
 
 
-def repeated_windows(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
+def repeated_windows(docs: DataFrame, window_words: int = WINDOW_WORDS, filter_bits: int = FILTER_BITS) -> DataFrame:
     """The windows of ``docs`` (id, text, text_hash) that a smaller id has too: (id, text_hash, at, n) for n windows from word ``at`` on."""
     run = min(RUN_WORDS, window_words)
 
@@ -128,7 +113,8 @@ def repeated_windows(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataF
     counts = docs.select("id", "text").mapInArrow(scan, "minimiser bigint, id bigint").groupBy("minimiser").agg(
         F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("n"))
     shared = written(counts.filter("first < last").select("minimiser", "n"), "shared-minimisers")
-    filters = docs.sparkSession.sparkContext.broadcast((_bitmap(shared), _bitmap(shared.filter(F.col("n") > COMMON))))
+    maps = [bitmap(found.select("minimiser"), 1 << filter_bits) for found in (shared, shared.filter(F.col("n") > COMMON))]
+    filters = docs.sparkSession.sparkContext.broadcast(maps)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shared_bits, common_bits = filters.value
@@ -137,13 +123,13 @@ def repeated_windows(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataF
             text = 0
             for block in text_blocks(batch.column(1)):
                 words, starts, sizes, minimisers = _runs(block, window_words, run)
-                sent = _has(shared_bits, minimisers)
+                sent = accepted(shared_bits, minimisers)
                 starts, sizes, minimisers = starts[sent], sizes[sent] + window_words - 1, minimisers[sent]
                 ends = np.concatenate(([0], np.cumsum(sizes)))
                 data = words[np.arange(ends[-1]) + np.repeat(starts - ends[:-1], sizes)]
                 packed = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer((8 * ends).astype(np.int32)), pa.py_buffer(data)])
                 of = block.text_of[starts]
-                part = np.where(_has(common_bits, minimisers), ids[text + of] % SPLITS, -1)
+                part = np.where(accepted(common_bits, minimisers), ids[text + of] % SPLITS, -1)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(minimisers.view("<i8")), pa.array(part.astype(np.int64)), pa.array(ids[text + of].astype(np.int64)), pa.array(hashes[text + of].astype(np.int64)),
                      pa.array(starts - block.word_at[of]), packed], names=["minimiser", "part", "id", "text_hash", "at", "words"])
@@ -163,12 +149,14 @@ def repeated_windows(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataF
     return marks.filter("window is null").select("id", "text_hash", "at", "n").union(settled.select("id", "text_hash", "at", "n"))
 
 
-def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window_words: int = WINDOW_WORDS) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window_words: int = WINDOW_WORDS,
+                             filter_bits: int = FILTER_BITS) -> DataFrame:
     """One row for each row of ``docs``: (``id_col``, n_words, n_removed, text), text being the words left, joined by one space.
 
     A word goes if a window over it also starts in a document with a smaller id.  Windows are judged on the texts as given, and the first document keeps its
     passage.  Words are runs of anything but ASCII white space, unchanged.  Null texts have no words and give an empty text.  Rows that
-    share an id never take words from each other; rows without an id keep all words and take none from others.
+    share an id never take words from each other; rows without an id keep all words and take none from others.  ``filter_bits`` sets the size of the bitmaps
+    that keep texts without repeats from being sent; it never changes the result.
     """
 
     def cut(texts: pa.Array, ranges: pa.Array) -> pa.Array:
@@ -185,7 +173,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     kept_type = T.StructType([T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType()), T.StructField("text", T.StringType())])
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).withColumn("text_hash", F.xxhash64("text"))
-    repeats = repeated_windows(rows.filter("id is not null"), window_words)
+    repeats = repeated_windows(rows.filter("id is not null"), window_words, filter_bits)
     ranges = repeats.groupBy("id", "text_hash").agg(F.array_sort(F.collect_set(F.struct("at", "n"))).alias("ranges"))
     joined = rows.join(ranges, ["id", "text_hash"], "left")
     kept = F.arrow_udf(cut, kept_type).asNondeterministic()(F.col("text"), F.col("ranges"))
