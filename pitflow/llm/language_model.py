@@ -52,7 +52,7 @@ def rank_words(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
                 yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], names=["word", "n"])
 
     counts = texts.mapInArrow(counted, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    words = np.array([r.word for r in counts.orderBy(F.desc("n"), "word").limit(RANKED_WORDS).select("word").collect()], dtype=np.int64).view(np.uint64)
+    words = counts.orderBy(F.desc("n"), "word").limit(RANKED_WORDS).select("word").toArrow()["word"].to_numpy().view(np.uint64)
     order = np.argsort(words)
     return words[order], order.astype(np.uint64) + np.uint64(EDGE + 1)
 
