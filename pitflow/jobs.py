@@ -18,7 +18,7 @@ from pitflow.plans import silver as silver_plan
 from pitflow.session import run_dir
 from pitflow.sources import catalogue, landing, storage
 from pitflow.sources.tables import RAW_TABLE, TOPIC_TABLE, read_raw, read_source, read_topic, table_path
-from pitflow.streaming import topic_streams, warehouse_stream
+from pitflow.streaming import overdue, topic_streams, warehouse_stream
 
 # Run time stamped on silver rows by a full refresh, unless a caller injects another.
 DEFAULT_RUN_TS = "2025-03-29 06:00:00"
@@ -395,6 +395,13 @@ def sliding_idle_throughput_stream(spark: SparkSession, data_dir: str) -> DataFr
     return topic_streams.sliding_counts(storage.read_layer(spark, table))
 
 
+def overdue_trip_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An alert for every trip still without a dump two hours after loading, raised while the topic streams in."""
+    layers, ck = _stream_paths(spark, "overdue-trips")
+    overdue.overdue_trip_stream(spark, table_path(data_dir, TOPIC_TABLE), layers.root, f"{ck}/overdue")
+    return overdue.alerts(spark, layers.root)
+
+
 # ---------------------------------------------------------------------------------------------
 # Topic records in batch
 # ---------------------------------------------------------------------------------------------

@@ -402,6 +402,24 @@ w AS (SELECT topic, trip_id,
 SELECT topic, window_start, COUNT(DISTINCT trip_id) AS finished_trips FROM w GROUP BY 1, 2
 """
 
+OVERDUE_TRIP_ALERTS_SQL = """
+WITH r AS (
+  SELECT key.trip_id AS trip_id, value.op AS op, value.after AS image,
+         TIMESTAMP '1970-01-01 00:00:00' + to_milliseconds(value.ts_ms) AS t, partition AS p, "offset" AS o
+  FROM haulage_trip_changes WHERE value.ts_ms IS NOT NULL),
+due AS (
+  SELECT trip_id, make_timestamp(MIN(image.load_timestamp)) AS load_timestamp, load_timestamp + INTERVAL 2 HOUR AS due_at
+  FROM r WHERE op = 'c' AND image.load_timestamp IS NOT NULL GROUP BY trip_id)
+SELECT trip_id,
+       arg_max({'truck': image.equipment_id}, {'t': t, 'p': p, 'o': o}) FILTER (t <= due_at).truck AS equipment_id,
+       arg_max({'status': image.current_status}, {'t': t, 'p': p, 'o': o}) FILTER (t <= due_at).status AS last_status,
+       load_timestamp, due_at
+FROM r JOIN due USING (trip_id)
+WHERE due_at <= (SELECT MAX(t) FROM r)
+GROUP BY trip_id, load_timestamp, due_at
+HAVING COUNT(*) FILTER (t <= due_at AND (op = 'd' OR image.dump_timestamp IS NOT NULL)) = 0
+"""
+
 RUNNING_TRIP_COUNTS_SQL = """
 WITH f AS (
   SELECT key.trip_id AS trip_id, value.after.material_type AS m FROM haulage_trip_changes
@@ -515,6 +533,7 @@ INPUT_SQL = {
     "topic_append_latency": TOPIC_APPEND_LATENCY_SQL,
     "topic_hourly_change_counts_stream": TOPIC_HOURLY_CHANGE_COUNTS_SQL,
     "sliding_idle_throughput_stream": SLIDING_IDLE_THROUGHPUT_SQL,
+    "overdue_trip_alerts": OVERDUE_TRIP_ALERTS_SQL,
     "running_trip_counts": RUNNING_TRIP_COUNTS_SQL,
     "topic_dedup_stream": TOPIC_DEDUP_SQL,
 }
