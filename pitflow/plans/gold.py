@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 
 from pitflow import schemas
 from pitflow.functions import boundary_diff, hundredths_mean, round_div, round_ratio
+from pitflow.sources.storage import written
 
 TRUCK_KEYS = schemas.TRUCK_MART_KEY
 MATERIAL_KEYS = schemas.MATERIAL_MART_KEY
+#: Mart rows of a truck that its rolling mean covers.
+ROLLING_ROWS = 7
 
 
 def completed_trips(silver: DataFrame) -> DataFrame:
@@ -88,15 +91,46 @@ def truck_metrics(silver: DataFrame) -> DataFrame:
 
 
 def truck_windows(metrics: DataFrame) -> DataFrame:
-    """Daily rank (within the date) and the truck's seven-row rolling mean over its mart rows."""
-    day = Window.partitionBy("trip_date").orderBy(F.col("total_trips").desc())
-    rolling = (Window.partitionBy("truck_id")
-               .orderBy(*[F.col(k).asc_nulls_last() for k in ("trip_date", "operator_id", "shift", "material_type")])
-               .rowsBetween(-6, 0))
-    roll_h = round_div(F.sum("avg_h").over(rolling), F.count("avg_h").over(rolling))
-    out = metrics.withColumn("daily_truck_rank", F.rank().over(day).cast("long")) \
-        .withColumn("rolling_7d_truck_avg_minutes", roll_h.cast("double") / 100.0)
-    return out.select(*schemas.TRUCK_MART.fieldNames())
+    """Daily rank (within the date) and the truck's seven-row rolling mean over its mart rows.
+
+    Both read the metrics more than once, so these are written first.  No task gets more than one truck's rows of one date."""
+    metrics = written(metrics, "truck-metrics")
+    return rolling_mean(daily_rank(metrics)).select(*schemas.TRUCK_MART.fieldNames())
+
+
+def daily_rank(metrics: DataFrame) -> DataFrame:
+    """Each row's rank by trips on its date, ties sharing one: one more than the date's rows with more trips.
+
+    Rows are counted by date and number of trips first, so that only these few counts need an order."""
+    counts = metrics.groupBy(F.col("trip_date").alias("day"), F.col("total_trips").alias("trips")).agg(F.count(F.lit(1)).alias("rows"))
+    more = Window.partitionBy("day").orderBy(F.col("trips").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = counts.select("day", "trips", (F.coalesce(F.sum("rows").over(more), F.lit(0)) + 1).alias("daily_truck_rank"))
+    return metrics.join(ranks, F.col("trip_date").eqNullSafe(F.col("day")) & (F.col("total_trips") == F.col("trips"))).drop("day", "trips")
+
+
+def rolling_mean(metrics: DataFrame, rows: int = ROLLING_ROWS) -> DataFrame:
+    """Mean of ``avg_h`` over each row and the truck's ``rows - 1`` rows before it, in whole hundredths, as minutes.
+
+    A truck's rows are worked out date by date.  What a date's first rows need of earlier dates is carried over: each date leaves at most its last
+    ``rows - 1`` means, and those of as many dates before always suffice."""
+    order = [F.col(k) for k in ("operator_id", "shift", "material_type")]
+    date = Window.partitionBy("truck_id", "trip_date")
+    from_end = F.row_number().over(date.orderBy(*(c.desc_nulls_first() for c in order)))
+    last = metrics.select("truck_id", "trip_date", "avg_h", from_end.alias("from_end")).filter(F.col("from_end") < rows)
+    last = last.groupBy("truck_id", "trip_date").agg(F.array_sort(F.collect_list(F.struct((-F.col("from_end")).alias("at"), "avg_h"))).alias("means"))
+    dates_before = Window.partitionBy("truck_id").orderBy(F.col("trip_date").asc_nulls_last()).rowsBetween(1 - rows, -1)
+    carried = last.select(F.col("truck_id").alias("truck"), F.col("trip_date").alias("day"),
+                          F.reverse(F.flatten(F.collect_list("means").over(dates_before)))["avg_h"].alias("carried"))
+
+    in_order = date.orderBy(*(c.asc_nulls_last() for c in order))
+    frame = in_order.rowsBetween(1 - rows, 0)
+    own = metrics.withColumn("own_sum", F.coalesce(F.sum("avg_h").over(frame), F.lit(0))).withColumn("own_count", F.count("avg_h").over(frame)) \
+        .withColumn("missing", F.greatest(F.lit(rows) - F.row_number().over(in_order), F.lit(0)))
+    both = own.join(carried, F.col("truck_id").eqNullSafe(F.col("truck")) & F.col("trip_date").eqNullSafe(F.col("day")))
+    earlier = F.filter(F.slice("carried", F.lit(1), F.col("missing")), lambda h: h.isNotNull())
+    total = F.col("own_sum") + F.aggregate(earlier, F.lit(0).cast("bigint"), lambda so_far, h: so_far + h)
+    mean = round_div(total, F.col("own_count") + F.size(earlier))
+    return both.withColumn("rolling_7d_truck_avg_minutes", mean.cast("double") / 100.0).drop("own_sum", "own_count", "missing", "truck", "day", "carried")
 
 
 def material_performance(silver: DataFrame) -> DataFrame:

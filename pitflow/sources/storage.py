@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from pitflow.session import run_dir
 from pitflow.sources.tables import _hadoop_path
 
 
@@ -169,6 +170,13 @@ def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] | None
     _write_schema(df.sparkSession, path, df.schema)
 
 
+def written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to a new shared folder and read back: computed once however often it is used, and safe from lost executors."""
+    path = run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _mark_file(path: str, col: str) -> str:
     # Inside the table folder, under a name Spark's readers skip; a full overwrite of the table
     # removes it with the data, so a stale mark can never outlive the rows it describes.

@@ -26,6 +26,7 @@ def inputs(spark, data_root):
 
 PLANS = {
     "truck mart": lambda s, b, r: gold.truck_performance(s),
+    "truck metrics": lambda s, b, r: gold.truck_metrics(s),
     "material mart": lambda s, b, r: gold.material_performance(s),
     "finished trip facts": lambda s, b, r: history_reports.finished_trip_facts(s),
     "fleet status per hour": lambda s, b, r: history_reports.hourly_fleet_status_counts(
