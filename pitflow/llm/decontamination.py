@@ -11,12 +11,12 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitflow.llm.shared_tables import numbered
+from pitflow.llm.shared_tables import numbered, written
 
 WINDOW_WORDS = 10
 #: Anything but ASCII letters, digits and non-ASCII characters parts words.
 BREAKS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-#: Windows broadcast at once, some tens of MB.  A larger benchmark is looked up in several scans.
+#: Windows broadcast at once, some tens of MB; one counts once for each item that holds it.  A larger benchmark is looked up in several scans.
 BROADCAST_WINDOWS = 300_000
 
 
@@ -55,14 +55,17 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     """
     spark = docs.sparkSession
     windows = benchmark_windows(benchmark, item_col, benchmark_text_col, window_words)
-    sizes = {r["length"]: r["n"] for r in windows.groupBy(F.size("window").alias("length")).agg(F.count("*").alias("n")).collect()}
+    sizes = {r["length"]: r["n"] for r in windows.groupBy(F.size("window").alias("length")).agg(F.sum(F.size("items")).alias("n")).collect()}
     # The empty window is in every document, so documents without a hit come through as well.
     empty = spark.range(1).select(F.array().cast("array<string>").alias("window"), F.array().cast("array<string>").alias("items"))
     windows = windows.unionByName(empty.withColumn("hash", F.xxhash64("window")))
     scans = -(-sum(sizes.values()) // BROADCAST_WINDOWS) or 1
 
     lengths = F.array(*(F.lit(n) for n in sorted({0, *sizes})))
-    words = docs.select(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"), normalised_words(F.col(text_col)).alias("words"))
+    texts = docs.select(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"), F.col(text_col).alias("text"))
+    if scans > 1:  # every scan must see the same numbers, even if the rows come in another order
+        texts = written(texts, "texts-to-scan")
+    words = texts.select("id", "row", normalised_words(F.col("text")).alias("words"))
     hashed = words.withColumn("length", F.explode(lengths)).withColumn("hashes", _windows(F.col("words"), F.col("length")))
     found = None
     for scan in range(scans):

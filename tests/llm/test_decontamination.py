@@ -6,6 +6,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from pitflow.llm import decontamination
 
@@ -53,6 +54,15 @@ def test_matches_a_plain_search(spark, documents, monkeypatch, at_once):
         assert (r.n_words, r.n_hit, r["items"]) == searched(texts[r.doc_id], items), texts[r.doc_id]
 
 
+def test_several_scans_of_rows_without_a_fixed_order(spark, documents, monkeypatch):
+    monkeypatch.setattr(decontamination, "BROADCAST_WINDOWS", 10)
+    texts, items = inputs()
+    anew = F.udf(random.random, "double").asNondeterministic()
+    docs = documents(texts).coalesce(1).withColumn("order", anew()).sortWithinPartitions("order").drop("order")
+    for r in decontamination.contamination(docs, spark.createDataFrame(items, "item_id bigint, text string")).collect():
+        assert (r.n_words, r.n_hit, r["items"]) == searched(texts[r.doc_id], items), texts[r.doc_id]
+
+
 def test_contaminated_documents_go(spark, documents):
     benchmark = spark.createDataFrame([(1, "one two three four five six seven eight nine ten eleven")], "item_id bigint, text string")
     docs = documents(["clean text", "say ONE two three four five six seven eight nine ten!", None, "one two three"])
