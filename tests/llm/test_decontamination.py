@@ -57,7 +57,7 @@ def test_matches_a_plain_search(spark, documents, monkeypatch, at_once):
 def test_several_scans_of_rows_without_a_fixed_order(spark, documents, monkeypatch):
     monkeypatch.setattr(decontamination, "BROADCAST_WINDOWS", 10)
     texts, items = inputs()
-    anew = F.udf(random.random, "double").asNondeterministic()
+    anew = F.udf(lambda: random.SystemRandom().random(), "double").asNondeterministic()
     docs = documents(texts).coalesce(1).withColumn("order", anew()).sortWithinPartitions("order").drop("order")
     for r in decontamination.contamination(docs, spark.createDataFrame(items, "item_id bigint, text string")).collect():
         assert (r.n_words, r.n_hit, r["items"]) == searched(texts[r.doc_id], items), texts[r.doc_id]
