@@ -4,6 +4,7 @@ counts, and hand-worked cases of sessions, windows, stored tables and whole-ware
 from __future__ import annotations
 
 import math
+import os
 from collections import Counter, defaultdict
 from datetime import datetime
 
@@ -221,6 +222,18 @@ def test_landing_a_batch_again_changes_nothing(spark, scratch):
         assert sorted(r.offset for r in landing.read_landed(spark, scratch).collect()) == [3, 99, 100, 101]
 
 
+def test_landed_records_keep_their_values_and_leave_no_other_folders(spark, scratch):
+    # Made-up change records: negative, large and absent values, letters outside ASCII, and a tombstone.
+    image = (-5, "Ä \U0001f69a", "", None, "SITE", -1, 2**62, "ORE", "IDLE", -0.5)
+    rows = [("t", 0, 7, (-5,), (None, image, "u", 1), datetime(2025, 3, 23)), ("t", 0, 8, (-5,), None, datetime(2025, 3, 23))]
+    assert landing.land_batch(spark, spark.createDataFrame(rows, schemas.TOPIC_RECORD), f"{scratch}/landed") == 1
+    columns = ["offset", "key.trip_id", *schemas.ROW_FIELD_NAMES, "__deleted"]
+    got = {r[0]: tuple(r)[1:] for r in landing.read_landed(spark, f"{scratch}/landed").select(*columns).collect()}
+    values = dict(zip([f.name for f in schemas.TOPIC_RECORD["value"].dataType["after"].dataType], image))
+    assert got == {7: (-5, *(values[n] for n in schemas.ROW_FIELD_NAMES), "false"), 8: (-5, *[None] * (len(schemas.ROW_FIELD_NAMES) + 1))}
+    assert os.listdir(f"{scratch}/landed") == ["t"]
+
+
 def test_change_stream_resumes(spark, scratch):
     inbox, table, ck = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck"
     for offset in (1, 2):
