@@ -48,6 +48,13 @@ def test_plan_is_distributed_and_jvm_side(inputs, name):
     assert "SinglePartition" not in plan, name
 
 
+def test_changes_are_shuffled_once_and_not_sorted_before(inputs):
+    silver, bronze, _ = inputs
+    assert _plan(silver).count("Exchange ") == 1
+    after_shuffle, scanned = _plan(bronze).split("Exchange ")
+    assert "Sort " in after_shuffle and "Sort " not in scanned
+
+
 def test_ingest_mark_is_pushed_to_the_scan(spark, data_root):
     raw = read_raw(spark, f"{data_root}/sf0.001")
     plan = _plan(bronze_plan.bronze_changes(storage.past_mark(raw, "2025-03-10 00:00:00")))
