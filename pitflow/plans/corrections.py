@@ -44,7 +44,7 @@ def quarantine_raw(spark: SparkSession, raw_path: str, quarantine_path: str, day
     loads = _partitions(raw.filter(loaded_on(day)), "load")
     if loads:
         storage.append_load(spark, storage.not_loaded(spark, raw.filter(loaded_on(day)).drop("load"), quarantine_path), quarantine_path)
-        storage.replace_partitions(spark, _inside(raw, "load", loads).filter(~loaded_on(day)), raw_path, "load", loads)
+        storage.replace_partitions(spark, _inside(raw, "load", loads).filter(~loaded_on(day)), raw_path, "load", loads, rebalance=False)
 
 
 def withdraw_from_bronze(spark: SparkSession, raw_path: str, path: str, day: str) -> None:
@@ -77,11 +77,9 @@ def withdraw_from_silver(spark: SparkSession, bronze_path: str, path: str, day:
     bronze = storage.read_layer(spark, bronze_path)
     bronze = _inside(bronze, bronze_plan.PARTITION_COL, _partitions(keys.select(F.to_date("event_timestamp").alias("day")), "day"))
     returned = silver_plan.silver_base(bronze_plan.rows_with_keys(bronze, keys), run_ts)
-    trips, table = withdrawn.select("trip_id").distinct(), _inside(stored, silver_plan.PARTITION_COL, blocks)
-    left = table.filter(~loaded_on(day)).join(trips, "trip_id", "left_semi").select(*schemas.SILVER_BASE_COLUMNS)
-    restated = silver_plan.with_partition(silver_plan.restate(left.unionByName(returned)))
-    rows = table.join(trips, "trip_id", "left_anti").unionByName(restated)
-    storage.replace_partitions(spark, rows, path, silver_plan.PARTITION_COL, blocks)
+    left = _inside(stored, silver_plan.PARTITION_COL, blocks).filter(~loaded_on(day)).select(*schemas.SILVER_BASE_COLUMNS)
+    restated = silver_plan.restate(left.unionByName(returned))  # the blocks' other trips stay as they are
+    storage.replace_partitions(spark, restated, path, silver_plan.PARTITION_COL, blocks, rebalance=False)
 
 
 def note_deleted_trips(spark: SparkSession, raw: DataFrame, path: str) -> None:
