@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitflow import schemas
+from pitflow.functions import trip_block
 from pitflow.plans import bronze as bronze_plan
 from pitflow.plans import silver as silver_plan
 from pitflow.sources import storage
@@ -30,7 +31,7 @@ def _settled(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _partitions(rows: DataFrame, column: str) -> list:
-    """The partitions that rows of a stored table lie in: load runs, dates or blocks of a hundred thousand trips."""
+    """The partitions that rows of a stored table lie in: load runs or dates."""
     return [r[0] for r in rows.select(column).distinct().collect()]
 
 
@@ -68,31 +69,27 @@ def withdraw_from_bronze(spark: SparkSession, raw_path: str, path: str, day: str
 
 def withdraw_from_silver(spark: SparkSession, bronze_path: str, path: str, day: str, run_ts: str) -> None:
     """Restate the trips with silver rows from a day's load runs, from what is left of them and the corrected bronze table."""
-    stored = _settled(spark, path)
-    withdrawn = stored.filter(loaded_on(day))
-    blocks = _partitions(withdrawn, silver_plan.PARTITION_COL)
-    if not blocks:
+    withdrawn = _settled(spark, path).filter(loaded_on(day))
+    if withdrawn.isEmpty():
         return
     keys = withdrawn.withColumnRenamed("valid_from", "event_timestamp")
     bronze = storage.read_layer(spark, bronze_path)
     bronze = _inside(bronze, bronze_plan.PARTITION_COL, _partitions(keys.select(F.to_date("event_timestamp").alias("day")), "day"))
     returned = silver_plan.silver_base(bronze_plan.rows_with_keys(bronze, keys), run_ts)
-    left = _inside(stored, silver_plan.PARTITION_COL, blocks).filter(~loaded_on(day)).select(*schemas.SILVER_BASE_COLUMNS)
-    restated = silver_plan.restate(left.unionByName(returned))  # the blocks' other trips stay as they are
-    storage.replace_partitions(spark, restated, path, silver_plan.PARTITION_COL, blocks, rebalance=False)
+    silver_plan.restate_trips(spark, path, withdrawn.select("trip_id").distinct(), returned, keep=~loaded_on(day))
 
 
 def note_deleted_trips(spark: SparkSession, raw: DataFrame, path: str) -> None:
     """Add the trips that raw change records delete to the table of deleted trips."""
     deleted = bronze_plan.parse_raw(raw).filter((F.col("p.value.__deleted") == "true") & F.col("p.value.trip_id").isNotNull())
-    trips = silver_plan.with_partition(deleted.select(F.col("p.value.trip_id").alias("trip_id")).distinct())
-    storage.merge_upsert(spark, trips, path, ["trip_id"], silver_plan.PARTITION_COL, delta_unique=True)
+    trips = deleted.select(F.col("p.value.trip_id").alias("trip_id")).distinct().withColumn("trip_block", trip_block())
+    storage.merge_upsert(spark, trips, path, ["trip_id"], "trip_block", delta_unique=True)
 
 
 def drop_deleted_trips(spark: SparkSession, deleted_path: str, path: str) -> None:
     """Remove all silver rows of deleted trips, whichever run brought them."""
     stored, deleted = _settled(spark, path), storage.read_layer(spark, deleted_path).select("trip_id")
-    blocks = _partitions(stored.join(deleted, "trip_id", "left_semi"), silver_plan.PARTITION_COL)
-    if blocks:
-        rows = _inside(stored, silver_plan.PARTITION_COL, blocks).join(deleted, "trip_id", "left_anti")
-        storage.replace_partitions(spark, rows, path, silver_plan.PARTITION_COL, blocks)
+    dates = _partitions(stored.join(deleted, "trip_id", "left_semi"), silver_plan.PARTITION_COL)
+    if dates:
+        rows = stored.filter(storage.in_partitions(silver_plan.PARTITION_COL, dates)).join(deleted, "trip_id", "left_anti")
+        storage.replace_partitions(spark, rows, path, silver_plan.PARTITION_COL, dates)

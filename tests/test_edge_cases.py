@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
 from pitflow import jobs
@@ -13,7 +15,7 @@ from pitflow.plans.history_reports import trip_attribute_changes
 from pitflow.plans.quality_checks import layer_quality_report
 from pitflow.sources import storage
 
-from helpers import lifecycle, payload, raw_frame, tombstone
+from helpers import assert_same_rows, lifecycle, payload, raw_frame, tombstone
 
 D = "2025-03-02 "
 F0 = "t/2025/03/02/00/0-00000000000000000000.avro"
@@ -184,3 +186,22 @@ def test_recorded_mark_follows_every_merge(spark, scratch):
         scanned = storage.read_layer(spark, path).agg(F.max("ingested_at")).first()[0]
         assert mark == scanned
     assert str(storage.high_water_mark(spark, path)) == "2025-03-03 03:00:00"
+
+
+def test_a_load_writes_only_the_dates_its_trips_were_under_way_on(spark, scratch):
+    layers = jobs.Layers(scratch)
+    trips = [lifecycle(n, f"2025-03-0{n} 01:00:00", f"2025-03-0{n} 02:00:00") for n in (1, 2, 3)]
+    first = [(p, "t/a.avro", i, "2025-03-03 10:00:00") for i, p in enumerate(trips[0] + trips[1][:2] + trips[2])]
+    second = [(p, "t/b.avro", i, "2025-03-04 10:00:00") for i, p in enumerate(trips[1][2:])]
+
+    def files() -> dict[str, set[str]]:
+        return {day: {f for f in os.listdir(f"{layers.silver}/{day}") if f.endswith(".parquet")} for day in os.listdir(layers.silver) if "=" in day}
+
+    found = []
+    for rows in (first, first + second):
+        bronze_plan.load_bronze(spark, raw_frame(spark, rows), layers.bronze)
+        silver_plan.load_silver(spark, layers.bronze, layers.silver, "2025-03-05 06:00:00")
+        found.append(files())
+    assert {day for day in found[1] if found[0][day] == found[1][day]} == {"valid_date=2025-03-01", "valid_date=2025-03-03"}
+    want = silver_plan.silver_full(bronze_plan.bronze_changes(raw_frame(spark, first + second)), "2025-03-05 06:00:00")
+    assert_same_rows(silver_plan.read_silver(spark, layers.silver).collect(), want.collect(), "silver")
