@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from pitflow import jobs
@@ -13,7 +14,7 @@ from pitflow.plans import gold
 from pitflow.plans import silver as silver_plan
 from pitflow.plans.history_reports import trip_attribute_changes
 from pitflow.plans.quality_checks import layer_quality_report
-from pitflow.sources import storage
+from pitflow.sources import landing, storage
 
 from helpers import assert_same_rows, lifecycle, payload, raw_frame, tombstone
 
@@ -205,3 +206,8 @@ def test_a_load_writes_only_the_dates_its_trips_were_under_way_on(spark, scratch
     assert {day for day in found[1] if found[0][day] == found[1][day]} == {"valid_date=2025-03-01", "valid_date=2025-03-03"}
     want = silver_plan.silver_full(bronze_plan.bronze_changes(raw_frame(spark, first + second)), "2025-03-05 06:00:00")
     assert_same_rows(silver_plan.read_silver(spark, layers.silver).collect(), want.collect(), "silver")
+
+
+def test_numbers_are_encoded_alike_one_by_one_and_together():
+    values = [0, -1, 1, 63, 64, -64, -65, 8191, 8192, 2**31, 1_741_000_000_000_000, 2**63 - 1, -(2**63)]
+    assert landing._numbers(np.array(values)) == [landing._number(v) for v in values]
