@@ -211,3 +211,17 @@ def test_a_load_writes_only_the_dates_its_trips_were_under_way_on(spark, scratch
 def test_numbers_are_encoded_alike_one_by_one_and_together():
     values = [0, -1, 1, 63, 64, -64, -65, 8191, 8192, 2**31, 1_741_000_000_000_000, 2**63 - 1, -(2**63)]
     assert landing._numbers(np.array(values)) == [landing._number(v) for v in values]
+
+
+def test_rows_kept_by_the_caller_are_not_kept_again_by_a_merge(spark, scratch, monkeypatch):
+    path, held = f"{scratch}/trips", []
+    storage.merge_upsert(spark, spark.createDataFrame([(1, 0, "a"), (2, 0, "b")], "id long, part int, v string"), path, ["id"], "part")
+    put = storage.replace_partitions
+    monkeypatch.setattr(storage, "replace_partitions", lambda *a, **k: (held.append(spark.sparkContext._jsc.getPersistentRDDs().size()), put(*a, **k)))
+    rows = spark.createDataFrame([(2, 0, "c"), (3, 1, None)], "id long, part int, v string").persist()
+    rows.count()
+    before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    storage.merge_upsert(spark, rows, path, ["id"], "part")
+    assert held == [before] and rows.storageLevel.useMemory
+    rows.unpersist()
+    assert {tuple(r) for r in storage.read_layer(spark, path).select("id", "v").collect()} == {(1, "a"), (2, "c"), (3, None)}
