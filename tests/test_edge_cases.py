@@ -14,7 +14,7 @@ from pitflow.plans import gold
 from pitflow.plans import silver as silver_plan
 from pitflow.plans.history_reports import trip_attribute_changes
 from pitflow.plans.quality_checks import layer_quality_report
-from pitflow.sources import landing, storage
+from pitflow.sources import catalogue, landing, storage
 
 from helpers import assert_same_rows, lifecycle, payload, raw_frame, tombstone
 
@@ -225,3 +225,12 @@ def test_rows_kept_by_the_caller_are_not_kept_again_by_a_merge(spark, scratch, m
     assert held == [before] and rows.storageLevel.useMemory
     rows.unpersist()
     assert {tuple(r) for r in storage.read_layer(spark, path).select("id", "v").collect()} == {(1, "a"), (2, "c"), (3, None)}
+
+
+def test_column_profile_counts_values_without_widening_rows(spark, scratch):
+    spark.createDataFrame([(0.0, "a"), (-0.0, "A"), (None, "a ")], "x double, t string").write.saveAsTable("default.profiled", path=f"{scratch}/profiled")
+    spark.createDataFrame([], "x double, t string").write.saveAsTable("default.unfilled", path=f"{scratch}/unfilled")
+    profile = catalogue.column_profile(spark, {"default.profiled": ["x", "t"], "default.unfilled": ["x", "t"]})
+    assert {tuple(r)[1:] for r in profile.collect()} == {("profiled", "x", 3, 1, 1), ("profiled", "t", 3, 0, 3),
+                                                         ("unfilled", "x", 0, 0, 0), ("unfilled", "t", 0, 0, 0)}
+    assert "Expand" not in profile._jdf.queryExecution().toString()
