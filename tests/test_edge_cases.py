@@ -15,6 +15,7 @@ from pitflow.plans import silver as silver_plan
 from pitflow.plans.history_reports import trip_attribute_changes
 from pitflow.plans.quality_checks import layer_quality_report
 from pitflow.sources import catalogue, landing, storage
+from pitflow.streaming import warehouse_stream
 
 from helpers import assert_same_rows, lifecycle, payload, raw_frame, tombstone
 
@@ -213,6 +214,18 @@ def test_numbers_are_encoded_alike_one_by_one_and_together():
     assert landing._numbers(np.array(values)) == [landing._number(v) for v in values]
 
 
+def test_first_batch_of_a_warehouse_is_not_kept_in_memory(spark, scratch):
+    def held() -> int:
+        return spark.sparkContext._jsc.getPersistentRDDs().size()
+
+    before, during = held(), []
+    batch = _raw(spark, [payload(1, "LOADING", D + "01:00:00"), payload(1, "IDLE", D + "01:00:00", D + "02:00:00")])
+    dates = warehouse_stream.process_raw_batch(spark, batch, f"{scratch}/bronze", f"{scratch}/silver", D + "13:00:00",
+                                               on_stage=lambda _: during.append(held()), report_dates=True)
+    assert during == [before, before]
+    assert [str(d) for d in dates] == ["2025-03-02"]
+
+
 def test_rows_kept_by_the_caller_are_not_kept_again_by_a_merge(spark, scratch, monkeypatch):
     path, held = f"{scratch}/trips", []
     storage.merge_upsert(spark, spark.createDataFrame([(1, 0, "a"), (2, 0, "b")], "id long, part int, v string"), path, ["id"], "part")
