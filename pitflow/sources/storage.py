@@ -236,18 +236,37 @@ def past_mark(df: DataFrame, mark, col: str = "ingested_at") -> DataFrame:
     return df if mark is None else df.filter(F.col(col) > F.lit(mark))
 
 
+#: Bytes of stored tables whose rows one task sorts, about: packed, so a sort holds many times as much.
+SORTED_BYTES = 16 * 1024 * 1024
+MOST_TASKS = 20_000
+
+
+def sorting_tasks(df: DataFrame) -> int | None:
+    """Tasks among which to deal rows that are then sorted, from the size of the tables they come from: each task's share, and so its memory,
+    stays the same however large the tables are.  None if Spark doesn't know the size."""
+    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, -(-size // SORTED_BYTES))
+    return tasks if tasks <= MOST_TASKS else None
+
+
+def deal(df: DataFrame, *columns: str) -> DataFrame:
+    """``df`` with rows that agree in ``columns`` in one task, and about as many rows in each task as it can sort in memory."""
+    tasks = sorting_tasks(df)
+    return df.repartition(tasks, *columns) if tasks else df.repartition(*columns)
+
+
 def keep_latest(df: DataFrame, keys: Sequence[str], order: Sequence[Column], together: Sequence[str] | None = None) -> DataFrame:
     """One row per key (NULLs equal), the first by ``order``.
 
     Rows are dealt out by the columns ``together``, some of the keys (all by default), before they are sorted: a task that scans a well compressed
     file would otherwise have to sort many times the file's size.  What follows needs no further shuffle if it works by these columns too."""
     w = Window.partitionBy(*keys).orderBy(*order)
-    dealt = df.repartition(*(together or keys))
+    dealt = deal(df, *(together or keys))
     return dealt.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == 1).drop("__rn")
 
 
 #: Files that a merge writes for each partition of a table, at most.
-PARTITION_SLICES = 16
+PARTITION_SLICES = 32
 SLICE_COL = "__slice"
 
 

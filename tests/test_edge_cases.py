@@ -214,6 +214,12 @@ def test_numbers_are_encoded_alike_one_by_one_and_together():
     assert landing._numbers(np.array(values)) == [landing._number(v) for v in values]
 
 
+def test_sorts_get_more_tasks_as_tables_grow(spark):
+    small, large = (storage.sorting_tasks(spark.range(rows)) for rows in (10**8, 10**9))
+    assert 9 * small <= large <= 10 * small
+    assert storage.sorting_tasks(spark.range(10)) == spark.sparkContext.defaultParallelism
+
+
 def test_first_batch_of_a_warehouse_is_not_kept_in_memory(spark, scratch):
     def held() -> int:
         return spark.sparkContext._jsc.getPersistentRDDs().size()
