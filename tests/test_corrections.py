@@ -97,6 +97,20 @@ def test_deleted_trips_leave_the_warehouse_for_good(spark, data_root, scratch):
     assert_same_rows(storage.read_layer(spark, layers.truck_mart).collect(), gold.truck_performance(want).collect(), "truck mart")
 
 
+def test_a_load_with_deletes_writes_silver_once(spark, scratch, monkeypatch):
+    # Made-up loads: the first deletes one of its own trips, the second a stored one.
+    def load(day, trips, deleted):
+        rows = [p for t in trips for p in lifecycle(t, f"2025-03-0{day} 01:00:00", f"2025-03-0{day} 02:00:00")] + [payload(deleted, "IDLE", deleted="true")]
+        return raw_frame(spark, [(p, f"t/{day}.avro", i, f"2025-03-0{day} 10:00:00") for i, p in enumerate(rows)])
+
+    written, replace = [], storage.replace_partitions
+    monkeypatch.setattr(storage, "replace_partitions", lambda spark, rows, path, *args, **kw: (written.append(path), replace(spark, rows, path, *args, **kw)))
+    for runs, (part, left) in enumerate([(load(1, [1, 2, 3], 3), {1, 2}), (load(2, [4, 5], 1), {2, 4, 5})], 1):
+        layers = jobs.load_and_drop_deleted(spark, scratch, part, RUN)
+        assert {r.trip_id for r in silver_plan.read_silver(spark, layers.silver).collect()} == left
+        assert written.count(layers.silver) == runs
+
+
 def test_each_kind_of_difference_is_found(spark):
     at = datetime(2025, 3, 2)
     source = [(1, "IDLE", at), (2, "IDLE", at), (3, "idle", at), (4, "IDLE", None), (5, None, None), (7, "IDLE", at)]
