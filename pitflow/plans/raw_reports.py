@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pitflow import schemas
 from pitflow.functions import clean_string, cycle_time, status_order, ts_to_epoch_micros
 from pitflow.plans.bronze import bronze_order, live_changes, parse_raw, typed_changes
+from pitflow.sources.storage import deal_counted
 
 
 def classify_raw_rows(raw: DataFrame) -> DataFrame:
@@ -170,7 +171,9 @@ def restated_daily_figures(changes: DataFrame, published_hour: int = 6) -> DataF
     """Daily truck figures that differ today from those published at ``published_hour`` the next morning.
 
     ``changes`` come from ``finished_changes``.  Each date has a cut of its own, and a trip's latest change is chosen after the cut, as a later
-    copy or correction wasn't known then.  A trip counts on the date that its chosen change gives, so it is looked at once for each date it ever had."""
+    copy or correction wasn't known then.  A trip counts on the date that its chosen change gives, so it is looked at once for each date it ever had.
+    Everything about a trip is worked out in one task, and each task gets about as many changes however many there are."""
+    changes = deal_counted(changes, "trip_id")
     latest = F.max_by(F.struct("trip_date", "truck_id", "minutes"), "at").alias("trip")
     final = changes.groupBy("trip_id").agg(latest)
     days = changes.select("trip_id", F.col("trip_date").alias("day")).filter("day is not null").distinct()

@@ -259,6 +259,16 @@ def deal(df: DataFrame, *columns: str) -> DataFrame:
     return df.repartition(tasks, *columns) if tasks else df.repartition(*columns)
 
 
+#: Rows that one task sorts, about, where they are counted.
+SORTED_ROWS = 250_000
+
+
+def deal_counted(df: DataFrame, *columns: str) -> DataFrame:
+    """Like ``deal``, by the number of rows: for narrow tables, which may be packed so well that their size says little."""
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // SORTED_ROWS))
+    return df.repartition(min(tasks, MOST_TASKS), *columns)
+
+
 def keep_latest(df: DataFrame, keys: Sequence[str], order: Sequence[Column], together: Sequence[str] | None = None) -> DataFrame:
     """One row per key (NULLs equal), the first by ``order``.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pitflow import jobs, schemas
 from pitflow.plans import raw_reports
-from pitflow.sources import catalogue
+from pitflow.sources import catalogue, storage
 from pitflow.sources.tables import read_raw
 
 from helpers import assert_same_rows, payload, raw_frame
@@ -53,6 +53,15 @@ def test_correction_after_publication(spark):
     assert_same_rows(found.collect(), [(date(2025, 3, 2), "TRK-CAT-797-01", 1, 1, 60, 90), (date(2025, 3, 2), "C", 1, 0, 120, 0), (date(2025, 3, 1), "C", 0, 1, 0, 250)])
 
 
+def test_tasks_get_no_more_changes_as_tables_grow(spark, monkeypatch):
+    monkeypatch.setattr(storage, "SORTED_ROWS", 10)
+    dealt = storage.deal_counted(spark.range(1000), "id")
+    assert dealt.rdd.getNumPartitions() == 100
+    rows = [(payload(t, "IDLE", "2025-03-02 01:00:00", "2025-03-02 02:00:00"), "a", t, "2025-03-02 09:00:00") for t in range(200)]
+    found = raw_reports.restated_daily_figures(raw_reports.finished_changes(raw_frame(spark, rows)))
+    assert "hashpartitioning(trip_id" in (plan := found._jdf.queryExecution().executedPlan().toString()) and ", 20), REPARTITION_BY_NUM" in plan
+
+
 def test_payload_types(spark):
     texts = ['{"a": 1, "b": {"c": "x"}}', '{"b": {"c": "y"}, "a": 2.5}', '{"a": "7", "b": null}', '{"a": true, "b": {"c": [1, {"d": 2}]}}', '{"A": 1e300}', "no json", "3", '{"a": null}', '{"a": 4}', "{}"]
     raw = raw_frame(spark, [(t, "f", i, f"2025-03-{min(i, 4) + 1:02d} 00:00:00") for i, t in enumerate(texts)])
